@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import catalogue as cat
 from tessera.sources.tables import load_table
-from tessera.sources.writers import write_parquet
+from tessera.sources.writers import write_bucketed, write_parquet
 from tessera.session import scratch_path
 
 # Parameters of the catalogue questions.
@@ -115,6 +119,31 @@ def delete_dry_run(spark: SparkSession, root: str) -> DataFrame:
     return cat.delete_dry_run(_t(spark, root, "tracks"), _t(spark, root, "artist_term"), DELETE_TERM)
 
 
+CATALOGUE_TABLES = ("tracks", "artists", "artist_term")
+
+
+def bucket_catalogue(spark: SparkSession, root: str, out: str, n_buckets: int,
+                     prefix: str) -> dict[str, str]:
+    """Save the three catalogue tables bucketed and sorted on artist_id with
+    the same bucket count; returns the saved table names."""
+    names = {}
+    for name in CATALOGUE_TABLES:
+        names[name] = write_bucketed(_t(spark, root, name), f"{prefix}_{name}", "artist_id",
+                                     n_buckets, f"{out}/{name}")
+    return names
+
+
+def bucket_catalogue_for_joins(spark: SparkSession, root: str, out: str | None = None,
+                               n_buckets: int = 16) -> DataFrame:
+    """Bucket the catalogue for shuffle-free joins on artist_id; returns each
+    saved table's row count as read back."""
+    out = out or scratch_path(spark, "bucketed-catalogue")
+    names = bucket_catalogue(spark, root, out, n_buckets, f"catalogue_{uuid.uuid4().hex[:12]}")
+    counts = [spark.table(t).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table_name"), "n_rows") for name, t in names.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # The same results stated in SQL over views named after the tables.
 WELL_TAGGED_ARTISTS_SQL = """
 SELECT artist_id, count(term) AS n_terms FROM artist_term GROUP BY artist_id HAVING count(term) > 8
@@ -232,3 +261,9 @@ DELETE_DRY_RUN_SQL = f"""
 SELECT (SELECT count(*) FROM ({DELETE_BY_TERM_SQL})) AS rows_after_delete,
        (SELECT count(*) FROM tracks) AS rows_after_rollback
 """
+
+BUCKET_CATALOGUE_FOR_JOINS_SQL = """
+SELECT 'tracks' AS table_name, count(*) AS n_rows FROM tracks
+UNION ALL SELECT 'artists', count(*) FROM artists
+UNION ALL SELECT 'artist_term', count(*) FROM artist_term
+"""
