@@ -31,8 +31,10 @@ def _flag(line: Column, length: Column, pos: Column) -> Column:
 
 
 def _integer(text: Column, what: str) -> Column:
-    t = F.trim(text)
-    return F.when(t.rlike(r"^[-+]?[0-9]+$"), t.cast("int")).otherwise(
+    """The integer in ``text`` (blanks around it allowed); anything else stops
+    the job with an error naming the text."""
+    parsed = F.trim(text).try_cast("int")
+    return F.when(parsed.isNotNull(), parsed).otherwise(
         F.raise_error(F.concat(F.lit(f"malformed {what}: '"), F.coalesce(text, F.lit("")), F.lit("'"))))
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import climate as cl
+from tessera.operators.relational import spread
 from tessera.session import scratch_path
 from tessera.sources.tables import load_table
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    return cl.parse_daily_lines(load_table(spark, root, "daily_lines"))
+    return cl.parse_daily_lines(spread(load_table(spark, root, "daily_lines").select("line")))
 
 
 def valid(spark: SparkSession, root: str) -> DataFrame:
