@@ -6,8 +6,8 @@ The rows are range-partitioned and sorted by the order, each row takes
 in the low 33), and a table of per-partition row counts gives each partition
 its offset.  That table has one row per partition, so broadcasting it is
 bounded by the partition count, not by the data.  The sorted rows are
-checkpointed to the shared checkpoint folder first, so recomputation after a
-lost executor cannot renumber them.
+written once to the shared checkpoint folder and read back, so recomputation
+after a lost executor cannot renumber them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import shared_dir
+from tessera.session import scratch_path
 
 INT_MAX = 2**31 - 1
 
@@ -25,11 +25,13 @@ INT_MAX = 2**31 - 1
 def dense_index(df: DataFrame, order: Sequence[Column], idx_col: str = "idx") -> DataFrame:
     """``df`` plus ``idx_col``: 0, 1, 2, ... following ``order`` (which must be
     total for the numbering to be deterministic)."""
-    shared_dir(df.sparkSession)
-    numbered = (df.orderBy(*order)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_pid", F.spark_partition_id())
-                .checkpoint(eager=True))
+    spark = df.sparkSession
+    work = scratch_path(spark, "dense-index")
+    (df.orderBy(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .withColumn("_pid", F.spark_partition_id())
+     .write.mode("error").parquet(work))
+    numbered = spark.read.parquet(work)
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", "_first",

@@ -40,10 +40,12 @@ def write_means_per_element(means: DataFrame, out: str) -> str:
 
 def annual_mean_temperature(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Annual means per element, saved as one CSV per element.  The small
-    result is checkpointed once so the CSV and the returned rows agree
-    without parsing the lines twice."""
-    means = cl.annual_mean_temperature(valid(spark, root)).checkpoint(eager=True)
-    write_means_per_element(means, out or scratch_path(spark, "annual-means"))
+    result is written once as Parquet beside the CSV files, so the CSV and the
+    returned rows agree without parsing the lines twice."""
+    out = out or scratch_path(spark, "annual-means")
+    cl.annual_mean_temperature(valid(spark, root)).write.mode("error").parquet(f"{out}/table")
+    means = spark.read.parquet(f"{out}/table")
+    write_means_per_element(means, f"{out}/csv")
     return means
 
 

@@ -76,6 +76,6 @@ def test_annual_means_match_sql_and_write_one_csv_per_element(spark, odd, tmp_pa
     df = plans.annual_mean_temperature(spark, odd, str(out))
     assert_matches_sql(df, odd, plans.ANNUAL_MEAN_TEMPERATURE_SQL)
     for element in {r.element for r in df.select("element").distinct().collect()}:
-        files = list((out / f"element={element}").glob("*.csv"))
+        files = list((out / "csv" / f"element={element}").glob("*.csv"))
         assert len(files) == 1
         assert files[0].read_text().splitlines()[0] == "year,mean_tenths"
