@@ -19,9 +19,14 @@ from tessera.operators.relational import top_k
 
 
 def unique_tracks(tracks: DataFrame, *cols: str) -> DataFrame:
-    """One row per ``track_id`` with the requested columns."""
+    """One row per ``track_id`` with the requested columns.
+
+    Rows that share a ``track_id`` are copies, so the distinct rows of the kept
+    columns are one per track.  A keyed distinct is a hash aggregation with
+    no buffer; keeping the first row per id would need a sort-based one.
+    """
     keep = ["track_id", *[c for c in cols if c != "track_id"]]
-    return tracks.select(*keep).dropDuplicates(["track_id"])
+    return tracks.select(*keep).distinct()
 
 
 def artist_track_summary(tracks: DataFrame) -> DataFrame:
