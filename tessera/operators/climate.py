@@ -109,3 +109,11 @@ def station_element_coverage(valid: DataFrame) -> DataFrame:
     return valid.groupBy("station_id", "element", "year").agg(
         F.count(F.lit(1)).alias("n_valid"), F.min("value").alias("min_value"),
         F.max("value").alias("max_value"))
+
+
+def annual_precipitation(valid: DataFrame, element: str = "PRCP") -> DataFrame:
+    """Per station and year: total valid precipitation (tenths of a mm), the
+    number of days that reported it and the wettest day's value."""
+    return (valid.filter(F.col("element") == element).groupBy("station_id", "year")
+            .agg(F.sum(F.col("value").cast("bigint")).alias("total_tenths_mm"),
+                 F.count(F.lit(1)).alias("n_days"), F.max("value").alias("max_day")))

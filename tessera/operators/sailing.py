@@ -27,3 +27,19 @@ def distinct_boats_per_sailor(sailors: DataFrame, reserves: DataFrame) -> DataFr
     """
     per_sid = reserves.groupBy("sid").agg(F.count_distinct("bid").alias("n"))
     return sailors.select("sid", "sname").join(per_sid, "sid").select("sid", "sname", "n")
+
+
+def reservations_per_color(reserves: DataFrame, boats: DataFrame) -> DataFrame:
+    """Reservations and distinct sailors per boat colour (colours as stored).
+
+    Reservations are first counted per boat, so the join to the boat list
+    sees one row per boat, and distinct sailors are counted from distinct
+    (colour, sailor) pairs rather than gathered per colour.
+    """
+    known = reserves.filter(F.col("bid").isNotNull())
+    per_boat = known.groupBy("bid").agg(F.count(F.lit(1)).alias("n"))
+    colors = boats.select("bid", "color")
+    totals = per_boat.join(colors, "bid").groupBy("color").agg(F.sum("n").cast("bigint").alias("n_reservations"))
+    sailors = (known.select("bid", "sid").distinct().join(colors, "bid")
+               .select("color", "sid").distinct().groupBy("color").agg(F.count(F.lit(1)).alias("n_sailors")))
+    return totals.join(sailors, "color").select("color", "n_reservations", "n_sailors")

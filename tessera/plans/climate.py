@@ -61,6 +61,10 @@ def annual_mean_by_station(spark: SparkSession, root: str) -> DataFrame:
     return cl.annual_mean_by_station(valid(spark, root))
 
 
+def annual_precipitation(spark: SparkSession, root: str) -> DataFrame:
+    return cl.annual_precipitation(valid(spark, root))
+
+
 PARSE_DAILY_LINES_SQL = r"""
 WITH b AS (SELECT regexp_replace(line, '\s+$', '') AS t FROM daily_lines),
 c AS (SELECT t, length(t) AS len FROM b),
@@ -99,3 +103,8 @@ SELECT station_id, element, year, count(*) AS n_valid, min(value) AS min_value,
 FROM ({VALID_OBSERVATIONS_SQL}) GROUP BY station_id, element, year
 """
 
+
+ANNUAL_PRECIPITATION_SQL = f"""
+SELECT station_id, year, sum(value)::BIGINT AS total_tenths_mm, count(*) AS n_days, max(value) AS max_day
+FROM ({VALID_OBSERVATIONS_SQL}) WHERE element = 'PRCP' GROUP BY station_id, year
+"""

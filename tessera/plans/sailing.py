@@ -23,6 +23,10 @@ def distinct_boats_per_sailor(spark: SparkSession, root: str) -> DataFrame:
                                         load_table(spark, root, "reserves"))
 
 
+def reservations_per_color(spark: SparkSession, root: str) -> DataFrame:
+    return sl.reservations_per_color(load_table(spark, root, "reserves"), load_table(spark, root, "boats"))
+
+
 FILTER_SAILORS_SQL = "SELECT sid, sname, age FROM sailors WHERE rating > 6"
 
 RESERVATIONS_PER_SAILOR_SQL = """
@@ -37,3 +41,8 @@ GROUP BY s.sid, s.sname
 BOATS_ROWS_SQL = "SELECT bid::INT AS bid, bname, color FROM boats"
 
 RESERVES_ROWS_SQL = "SELECT bid, date, sid FROM reserves"
+
+RESERVATIONS_PER_COLOR_SQL = """
+SELECT b.color, count(*) AS n_reservations, count(DISTINCT r.sid) AS n_sailors
+FROM reserves r JOIN boats b ON r.bid = b.bid GROUP BY b.color
+"""

@@ -14,6 +14,7 @@ JOBS = [
     ("daily_quality_report", plans.DAILY_QUALITY_REPORT_SQL),
     ("station_element_coverage", plans.STATION_ELEMENT_COVERAGE_SQL),
     ("annual_mean_by_station", plans.ANNUAL_MEAN_BY_STATION_SQL),
+    ("annual_precipitation", plans.ANNUAL_PRECIPITATION_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ JOBS = [
     ("filter_sailors", plans.FILTER_SAILORS_SQL),
     ("reservations_per_sailor", plans.RESERVATIONS_PER_SAILOR_SQL),
     ("distinct_boats_per_sailor", plans.DISTINCT_BOATS_PER_SAILOR_SQL),
+    ("reservations_per_color", plans.RESERVATIONS_PER_COLOR_SQL),
 ]
 
 
