@@ -7,3 +7,13 @@ read whole tables from a folder of Parquet files.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Spark tasks (the NumPy scoring and
+# routing kernels) travel with the task by value, so executors need only
+# PySpark, NumPy and pandas installed, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
