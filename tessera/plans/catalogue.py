@@ -39,7 +39,7 @@ def term_stats_left(spark: SparkSession, root: str) -> DataFrame:
     return cat.term_stats(_t(spark, root, "tracks"), _t(spark, root, "artist_term"), how="left")
 
 
-def term_stats_handout(spark: SparkSession, root: str) -> DataFrame:
+def term_stats_matched_count(spark: SparkSession, root: str) -> DataFrame:
     return cat.term_stats(_t(spark, root, "tracks"), _t(spark, root, "artist_term"), how="left",
                           count="tagged_rows")
 
@@ -168,7 +168,7 @@ SELECT a.term, min(u.year) AS min_year, avg(u.duration::DOUBLE) AS avg_duration,
 FROM u LEFT JOIN artist_term a ON u.artist_id = a.artist_id GROUP BY a.term
 """
 
-TERM_STATS_HANDOUT_SQL = f"""
+TERM_STATS_MATCHED_COUNT_SQL = f"""
 WITH {_UNIQUE_TRACKS}
 SELECT a.term, min(u.year) AS min_year, avg(u.duration::DOUBLE) AS avg_duration, count(a.artist_id) AS n
 FROM u LEFT JOIN artist_term a ON u.artist_id = a.artist_id GROUP BY a.term

@@ -12,7 +12,7 @@ JOBS = [
     ("track_term_pairs", plans.TRACK_TERM_PAIRS_SQL),
     ("term_stats_inner", plans.TERM_STATS_INNER_SQL),
     ("term_stats_left", plans.TERM_STATS_LEFT_SQL),
-    ("term_stats_handout", plans.TERM_STATS_HANDOUT_SQL),
+    ("term_stats_matched_count", plans.TERM_STATS_MATCHED_COUNT_SQL),
     ("tracks_per_term", plans.TRACKS_PER_TERM_SQL),
     ("longest_terms", plans.LONGEST_TERMS_SQL),
     ("most_popular_terms", plans.MOST_POPULAR_TERMS_SQL),
@@ -89,12 +89,12 @@ def test_outer_arg_min_lets_trackless_artist_win(catalogue):
 def test_term_stats_variants_count_the_untagged_group(catalogue):
     tracks, terms, _ = catalogue
     left = {r.term: r for r in cat.term_stats(tracks, terms, "left").collect()}
-    handout = {r.term: r for r in cat.term_stats(tracks, terms, "left", "tagged_rows").collect()}
+    matched = {r.term: r for r in cat.term_stats(tracks, terms, "left", "tagged_rows").collect()}
     inner = {r.term: r for r in cat.term_stats(tracks, terms, "inner").collect()}
     # Untagged: TR0 (artist A0) counts, TR7 (no artist) does not.
     assert left[None].n == 1 and left[None].min_year == 0
     assert left[None].avg_duration == pytest.approx(5.0)
-    assert handout[None].n == 0
+    assert matched[None].n == 0
     assert None not in inner
     # t0 is carried twice by A9 (3 distinct tracks) and once by A8 (2 tracks).
     assert inner["t0"].n == 8 and left["t0"].n == 8

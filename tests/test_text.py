@@ -1,4 +1,4 @@
-"""Word counts against a Python reference tokenizer; matrix products
+"""Word counts against a plain Python tokenizer; matrix products
 against NumPy and the published examples."""
 
 from __future__ import annotations
