@@ -133,3 +133,14 @@ def test_approx_evaluation_close_to_exact(spark, small):
     approx = plans.evaluate_approx_top_k(spark, small).first()
     assert approx.n_users == exact.n_users
     assert approx.map >= 0.8 * exact.map and approx.precision_at_k >= 0.8 * exact.precision_at_k
+
+
+def test_relevant_items_and_conform_columns(spark):
+    from tessera.operators.relational import conform_columns
+    raw = spark.createDataFrame([("u1", "3", 2, 0), ("u1", "1", 1, 1), ("u1", "3", 5, 2), ("u2", "2", 1, 3)],
+                                "user_id string, track string, count long, __index_level_0__ long")
+    tidy = conform_columns(raw, drop=["__index_level_0__"], casts={"track": "int"},
+                           renames={"user_id": "user", "track": "item"})
+    assert tidy.dtypes == [("user", "string"), ("item", "int"), ("count", "bigint")]
+    got = {r.user: r.relevant for r in metrics.relevant_items(tidy).collect()}
+    assert got == {"u1": [1, 3], "u2": [2]}
