@@ -42,3 +42,13 @@ def test_lines_tagged_by_file_and_unknown_file_fails(spark, tmp_path):
     assert sorted(map(tuple, df.collect())) == [("A", "0,0,1"), ("B", "0,1,2"), ("B", "1,1,3")]
     with pytest.raises(Exception, match="no known input"):
         read_lines_tagged(spark, str(tmp_path / "B"), {"/A/": "A"}).collect()
+
+
+def test_command_line_lists_and_runs_jobs(spark, small, tmp_path, capsys):
+    from tessera.__main__ import jobs, main
+    names = jobs()
+    assert {"term_stats_left", "word_count", "recommend_top_k", "avg_income_by_zip"} <= set(names)
+    out = tmp_path / "result"
+    main(["filter_sailors", small, "--out", str(out)])
+    assert spark.read.parquet(str(out)).count() == spark.read.parquet(f"{small}/sailors.parquet") \
+        .filter("rating > 6").count()
