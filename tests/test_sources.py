@@ -52,3 +52,30 @@ def test_command_line_lists_and_runs_jobs(spark, small, tmp_path, capsys):
     main(["filter_sailors", small, "--out", str(out)])
     assert spark.read.parquet(str(out)).count() == spark.read.parquet(f"{small}/sailors.parquet") \
         .filter("rating > 6").count()
+
+
+def test_raw_csv_coo_and_sql_over_views(spark, tmp_path):
+    from tessera.operators.relational import count_where, sql_over_views
+    from tessera.sources.files import read_coo, read_csv_raw, read_parquet
+    (tmp_path / "raw.csv").write_text("1, a,2.5\n2,b,\n")
+    raw = read_csv_raw(spark, str(tmp_path / "raw.csv"))
+    assert raw.dtypes == [("_c0", "string"), ("_c1", "string"), ("_c2", "string")]
+    (tmp_path / "m.txt").write_text("0,1,2\n3,4,-1e-2\n3,4,0\n")
+    assert sorted(map(tuple, read_coo(spark, str(tmp_path / "m.txt")).collect())) == \
+        [(0, 1, 2.0), (3, 4, -0.01), (3, 4, 0.0)]
+    raw.write.parquet(str(tmp_path / "raw.parquet"))
+    df = read_parquet(spark, str(tmp_path / "raw.parquet"))
+    got = sql_over_views(spark, {"t": df}, "SELECT count(*) AS n FROM {t} WHERE _c0 = :id", {"id": "2"})
+    assert got.first().n == 1
+    assert count_where(df, df["_c2"].isNull()).first().n == 1
+
+
+def test_delimited_text_one_file_per_value(spark, tmp_path):
+    from tessera.sources.writers import write_delimited
+    df = spark.createDataFrame([("TMAX", 2001, 1.5), ("TMAX", 2002, None), ("TMIN", 2001, -3.0)],
+                               "element string, year int, mean double").repartition(3)
+    out = tmp_path / "by_element"
+    write_delimited(df, str(out), sep="\t", split_by=["element"], single_file=True)
+    tmax = list((out / "element=TMAX").glob("part-*"))
+    assert len(tmax) == 1
+    assert sorted(tmax[0].read_text().splitlines()) == ["2001\t1.5", "2002\t"]
