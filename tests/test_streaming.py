@@ -20,3 +20,26 @@ def test_play_totals_across_restart(spark, tmp_path):
     start_play_totals(spark, source, schema, table, ckpt).awaitTermination()
     got = {r.track_id: (r.total_count, r.n_rows) for r in read_play_totals(spark, table).collect()}
     assert got == {"t1": (7, 3), "t2": (5, 1)}
+
+
+def test_annual_means_stream_matches_batch(spark, tmp_path):
+    from tessera.operators import climate as cl
+    from tessera.streaming.climate import read_annual_means, start_annual_means
+
+    def line(station, year, element, *values):
+        return f"{station}{year}01{element}" + "".join(f"{v:5d}   " for v in values)
+
+    waves = [[line("USW00000001", 2020, "TMAX", 100, -9999, 120), line("USW00000002", 2020, "TMIN", -50)],
+             [line("USW00000001", 2021, "TMAX", 90), line("USW00000001", 2020, "PRCP", 7),
+              line("USW00000002", 2020, "TMIN", -30, -10)]]
+    schema = spark.createDataFrame([], "file_name string, line string").schema
+    source, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
+    for wave in waves:
+        rows = [(f"daily/{ln[:11]}.dly", ln) for ln in wave]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        start_annual_means(spark, source, schema, table, ckpt).awaitTermination()
+    got = {(r.year, r.element): (r.mean_tenths, r.n_obs) for r in read_annual_means(spark, table).collect()}
+    everything = spark.createDataFrame([(ln,) for wave in waves for ln in wave], "line string")
+    batch = cl.annual_mean_temperature(cl.valid_observations(cl.parse_daily_lines(everything)))
+    assert got == {(r.year, r.element): (r.mean_tenths, r.n_obs) for r in batch.collect()}
+    assert got[(2020, "TMIN")] == (-30.0, 3)
