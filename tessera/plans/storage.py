@@ -20,7 +20,8 @@ N_FILES = 10
 
 
 def people(spark: SparkSession, root: str) -> DataFrame:
-    return load_table(spark, root, "people")
+    """The people table read with its declared schema."""
+    return load_table(spark, root, "people", st.PEOPLE_SCHEMA)
 
 
 def avg_income_by_zip(spark: SparkSession, root: str) -> DataFrame:

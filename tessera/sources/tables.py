@@ -9,9 +9,14 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters."""
-    return spark.read.parquet(table_path(root, name))
+def load_table(spark: SparkSession, root: str, name: str, schema: str | None = None) -> DataFrame:
+    """Scan ``<root>/<name>.parquet``; Catalyst prunes columns and pushes filters.
+
+    With a declared ``schema`` no file footer is read to infer one, which
+    matters for short queries over many files.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def load_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
