@@ -8,7 +8,7 @@ import pytest
 from tessera.llm.rules import BITS, POLICIES, ablation, apply_policies, mask, rule_ledger
 
 TEXTS = [None, "", "  \n\t ", "one", "a b c a b c", "x y x y x y", "same\nsame\n\n same\nother | #", "ß 中文 é\x85z\x0bq",
-         "w " * 60, " ".join(f"word{i}" for i in range(60)), " ".join(f"WORD{i}!!" for i in range(60)),
+         "word " * 60, " ".join(f"word{i}" for i in range(60)), " ".join(f"WORD{i}!!" for i in range(60)),
          " ".join(f"{i} | v{i}" for i in range(40)), "\n".join(["one long enough line of words here"] * 12)]
 
 
