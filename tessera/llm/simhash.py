@@ -187,6 +187,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .select(id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"))
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that with the smallest id.
+
+    Rows without an id are told apart by their text.  Of rows that repeat an id,
+    any one stays.
+    """
+    key = next(name for i in range(len(docs.columns) + 1) if (name := f"key{i}") not in docs.columns)
+    keyed = docs.withColumn(key, F.coalesce(F.col(id_col), F.xxhash64(text_col, F.lit("no id"))))
+    groups = near_duplicates(keyed, key, text_col, shingle, radius)
+    first = stored(groups.filter(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias("component_id")),
+                   "group-firsts")
+    single, repeated = first.filter("component_id = 1").select(key), first.filter("component_id > 1").select(key)
+    return (keyed.join(single, key, "left_semi")
+            .union(keyed.join(repeated, key, "left_semi").dropDuplicates([key])).drop(key))
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents: three-word shingles, at most three differing bits."""
     return near_duplicates(load_table(spark, root, "documents"))

@@ -5,7 +5,7 @@ import random
 
 import xxhash
 
-from tessera.llm.simhash import bucket_links, components, covering_masks, fingerprint, near_duplicates
+from tessera.llm.simhash import bucket_links, components, covering_masks, fingerprint, near_duplicates, one_of_each
 
 
 def roots_of(values, radius=3):
@@ -64,3 +64,7 @@ def test_odd_rows(spark):
     got = {(r.doc_id, r.component_id) for r in near_duplicates(df).collect()}
     assert got == {(5, 3), (3, 3), (None, 3), (9, 8), (8, 8), (1, 1), (2, 1)}
     assert near_duplicates(df.limit(0)).count() == 0
+    kept = one_of_each(df)
+    assert kept.columns == df.columns
+    ids = [r.doc_id for r in kept.collect()]
+    assert len(ids) == 3 and {8, 1} < set(ids) and {3, None} & set(ids)
