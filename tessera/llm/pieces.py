@@ -43,7 +43,8 @@ class Pieces:
         self.id_of = {texts[i]: i for i in ids if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))}
         self.score = {t: sp.get_score(i) for t, i in self.id_of.items()}
         byte_ids = {int(texts[i][1:-1], 16): i for i in ids if sp.is_byte(i)}
-        self.byte_id = [byte_ids.get(b, sp.unk_id()) for b in range(256)]
+        self.code = {key: np.int32(i).tobytes() for key, i in
+                     [*self.id_of.items(), *((b, byte_ids.get(b, sp.unk_id())) for b in range(256))]}
         self.bytes_of = [bytes([int(texts[i][1:-1], 16)]) if sp.is_byte(i) else b"" if sp.is_control(i)
                          else texts[i].replace(SPACE, " ").encode() for i in ids]
         self.longest = max(map(len, self.id_of))
@@ -68,36 +69,36 @@ class Pieces:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def follows(self, before: str, piece: str) -> bool:
-        key = (before, piece)
-        if key not in self.pairs:
-            if len(self.pairs) > 1_000_000:
-                self.pairs.clear()
-            self.pairs[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self.pairs[key]
+        """Whether merging leaves the two pieces as they are."""
+        if len(self.pairs) > 300_000:
+            self.pairs.clear()
+        fits = self.pairs[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return fits
 
     def segments(self, text: str) -> Iterator[list[str]]:
         """The pieces of ``text``, in runs that are final."""
         last, done, committed = {0: ""}, 0, 0  # last: the piece that ends at a position
-
-        def settle(stop: int) -> None:
-            nonlocal done
-            while done < stop:
+        pairs, far = self.pairs, 8 * self.longest
+        for end, piece in self.matches.iter(text):
+            while done < end:  # positions where no piece ends follow a character of which none is made
                 done += 1
                 if done not in last:
-                    last[done] = text[done - 1]  # a character of which no piece is made
-
-        for end, piece in self.matches.iter(text):
-            settle(end)
-            if end + 1 not in last and self.follows(last[end + 1 - len(piece)], piece):
-                last[end + 1] = piece
-            if end - committed > 8 * self.longest and end + 1 in last:
-                settle(end + 1)
-                common = self._common(last, committed, done)
-                if common > committed:
-                    yield self._path(last, committed, common)
-                    last = {at: p for at, p in last.items() if at >= common}
-                    committed = common
-        settle(len(text))
+                    last[done] = text[done - 1]
+            end += 1
+            if end in last:
+                continue
+            before = last[end - len(piece)]
+            fits = pairs.get((before, piece))
+            if self.follows(before, piece) if fits is None else fits:
+                last[end] = piece
+                if end - committed > far:
+                    common = self._common(last, committed, end)
+                    if common > committed:
+                        yield self._path(last, committed, common)
+                        last = {at: p for at, p in last.items() if at >= common}
+                        committed = common
+        for at in range(done + 1, len(text) + 1):
+            last.setdefault(at, text[at - 1])
         yield self._path(last, committed, len(text))
 
     def _common(self, last: dict[int, str], start: int, stop: int) -> int:
@@ -120,13 +121,11 @@ class Pieces:
         return path[::-1]
 
     def _ids(self, word: str) -> bytes:
-        ids = []
-        for run in self.segments(word):
-            for piece in run:
-                ids += [self.id_of[piece]] if piece in self.id_of else [self.byte_id[b] for b in piece.encode()]
-        data = np.array(ids, dtype=np.int32).tobytes()
+        """The ids of ``word`` as they lie in an int32 array; those of short words are kept."""
+        code = self.code
+        data = b"".join([code.get(p) or b"".join([code[b] for b in p.encode()]) for run in self.segments(word) for p in run])
         if len(word) <= 64:
-            if len(self.known) > 600_000:
+            if len(self.known) > 200_000:
                 self.known.clear()
             self.known[word] = data
         return data

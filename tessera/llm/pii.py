@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tasks import map_batches
+from tessera.llm.tasks import map_batches, replace_text
 from tessera.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -196,12 +196,7 @@ def find_spans(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", text_c
 
 def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in its text replaced by its kind; null texts stay null."""
-
-    @F.pandas_udf("string")
-    def clean(texts):
-        return texts.map(lambda t: None if t is None else redacted(t, spans(t, model)))
-
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+    return replace_text(docs, text_col, lambda t: None if t is None else redacted(t, spans(t, model)))
 
 
 def document_pii(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tasks import map_batches
+from tessera.llm.tasks import keep_rows, map_batches
 from tessera.sources.tables import load_table
 
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
@@ -152,12 +152,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 
 def good_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text is predicted to be good."""
-
-    @F.pandas_udf("boolean")
-    def good(texts):
-        return type(texts)(model.score(np.array([features(t or "") for t in texts]).reshape(-1, N_FEATURES)) >= 0.5)
-
-    return docs.filter(good(F.col(text_col)))
+    return keep_rows(docs, text_col, lambda texts: (model.score(np.array([features(t or "") for t in texts])) >= 0.5).tolist())
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
