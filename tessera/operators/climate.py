@@ -113,7 +113,13 @@ def station_element_coverage(valid: DataFrame) -> DataFrame:
 
 def annual_precipitation(valid: DataFrame, element: str = "PRCP") -> DataFrame:
     """Per station and year: total valid precipitation (tenths of a mm), the
-    number of days that reported it and the wettest day's value."""
-    return (valid.filter(F.col("element") == element).groupBy("station_id", "year")
+    number of days that reported it and the wettest day's value.
+
+    Lines may repeat, and revised ones follow the first.  A day counts once,
+    with the largest of its valid values, as lines have no order to go by.
+    """
+    days = (valid.filter(F.col("element") == element).groupBy("station_id", "year", "month", "day")
+            .agg(F.max("value").alias("value")))
+    return (days.groupBy("station_id", "year")
             .agg(F.sum(F.col("value").cast("bigint")).alias("total_tenths_mm"),
                  F.count(F.lit(1)).alias("n_days"), F.max("value").alias("max_day")))

@@ -30,7 +30,7 @@ def distinct_boats_per_sailor(sailors: DataFrame, reserves: DataFrame) -> DataFr
 
 
 def reservations_per_color(reserves: DataFrame, boats: DataFrame) -> DataFrame:
-    """Reservations and distinct sailors per boat colour (colours as stored).
+    """Reservations and distinct sailors per boat colour (colours as stored), 0 for colours without any.
 
     Reservations are first counted per boat, so the join to the boat list
     sees one row per boat, and distinct sailors are counted from distinct
@@ -39,7 +39,9 @@ def reservations_per_color(reserves: DataFrame, boats: DataFrame) -> DataFrame:
     known = reserves.filter(F.col("bid").isNotNull())
     per_boat = known.groupBy("bid").agg(F.count(F.lit(1)).alias("n"))
     colors = boats.select("bid", "color")
-    totals = per_boat.join(colors, "bid").groupBy("color").agg(F.sum("n").cast("bigint").alias("n_reservations"))
+    totals = (colors.join(per_boat, "bid", "left").groupBy("color")
+              .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_reservations")))
     sailors = (known.select("bid", "sid").distinct().join(colors, "bid")
                .select("color", "sid").distinct().groupBy("color").agg(F.count(F.lit(1)).alias("n_sailors")))
-    return totals.join(sailors, "color").select("color", "n_reservations", "n_sailors")
+    return (totals.join(sailors, "color", "left")
+            .select("color", "n_reservations", F.coalesce("n_sailors", F.lit(0)).alias("n_sailors")))

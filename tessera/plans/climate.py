@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import climate as cl
-from tessera.operators.relational import spread
 from tessera.session import scratch_path
 from tessera.sources.tables import load_table
 
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
-    return cl.parse_daily_lines(spread(load_table(spark, root, "daily_lines").select("line")))
+    return cl.parse_daily_lines(load_table(spark, root, "daily_lines").select("line"))
 
 
 def valid(spark: SparkSession, root: str) -> DataFrame:
@@ -106,5 +105,6 @@ FROM ({VALID_OBSERVATIONS_SQL}) GROUP BY station_id, element, year
 
 ANNUAL_PRECIPITATION_SQL = f"""
 SELECT station_id, year, sum(value)::BIGINT AS total_tenths_mm, count(*) AS n_days, max(value) AS max_day
-FROM ({VALID_OBSERVATIONS_SQL}) WHERE element = 'PRCP' GROUP BY station_id, year
+FROM (SELECT station_id, year, month, day, max(value) AS value FROM ({VALID_OBSERVATIONS_SQL})
+      WHERE element = 'PRCP' GROUP BY ALL) GROUP BY station_id, year
 """

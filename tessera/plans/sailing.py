@@ -43,6 +43,6 @@ BOATS_ROWS_SQL = "SELECT bid::INT AS bid, bname, color FROM boats"
 RESERVES_ROWS_SQL = "SELECT bid, date, sid FROM reserves"
 
 RESERVATIONS_PER_COLOR_SQL = """
-SELECT b.color, count(*) AS n_reservations, count(DISTINCT r.sid) AS n_sailors
-FROM reserves r JOIN boats b ON r.bid = b.bid GROUP BY b.color
+SELECT b.color, count(r.sid) AS n_reservations, count(DISTINCT r.sid) AS n_sailors
+FROM boats b LEFT JOIN reserves r ON r.bid = b.bid GROUP BY b.color
 """

@@ -4,6 +4,7 @@ rewrites whose effect on later scans can be measured."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import storage as st
 from tessera.session import scratch_path
@@ -19,21 +20,23 @@ PARTITION_COLUMN = "first_name"
 N_FILES = 10
 
 
-def people(spark: SparkSession, root: str) -> DataFrame:
-    """The people table read with its declared schema."""
+def people(spark: SparkSession, root: str, csv: str | None = None) -> DataFrame:
+    """The people table with its declared schema, from Parquet or from a CSV file with a header."""
+    if csv:
+        return read_csv_typed(spark, csv, st.PEOPLE_SCHEMA, header=True)
     return load_table(spark, root, "people", st.PEOPLE_SCHEMA)
 
 
-def avg_income_by_zip(spark: SparkSession, root: str) -> DataFrame:
-    return st.avg_income_by_zip(people(spark, root))
+def avg_income_by_zip(spark: SparkSession, root: str, csv: str | None = None) -> DataFrame:
+    return st.avg_income_by_zip(people(spark, root, csv))
 
 
-def max_income_by_name(spark: SparkSession, root: str) -> DataFrame:
-    return st.max_income_by_name(people(spark, root))
+def max_income_by_name(spark: SparkSession, root: str, csv: str | None = None) -> DataFrame:
+    return st.max_income_by_name(people(spark, root, csv))
 
 
-def filter_name_income(spark: SparkSession, root: str) -> DataFrame:
-    return st.filter_name_income(people(spark, root), ANNA, INCOME_FLOOR)
+def filter_name_income(spark: SparkSession, root: str, csv: str | None = None) -> DataFrame:
+    return st.filter_name_income(people(spark, root, csv), ANNA, INCOME_FLOOR)
 
 
 def first_people(spark: SparkSession, root: str) -> DataFrame:
@@ -72,7 +75,9 @@ def write_people_partitioned(spark: SparkSession, root: str, out: str | None = N
     src = people(spark, root)
     out = out or scratch_path(spark, "people-partitioned")
     writers.write_partitioned(src, out, [PARTITION_COLUMN])
-    return writers.read_partitioned(spark, out, st.PEOPLE_SCHEMA).select(*src.columns)
+    back = writers.read_partitioned(spark, out, st.PEOPLE_SCHEMA).select(*src.columns)
+    # First names are never null, but the directory of an empty one reads as null.
+    return back.withColumn(PARTITION_COLUMN, F.coalesce(PARTITION_COLUMN, F.lit("")))
 
 
 AVG_INCOME_BY_ZIP_SQL = "SELECT zipcode, avg(income::DOUBLE) AS avg_income FROM people GROUP BY zipcode"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import matrix as mx
 from tessera.operators import text as tx
-from tessera.operators.relational import spread
 from tessera.session import scratch_path
 from tessera.sources.tables import load_table
 from tessera.sources.writers import write_delimited
@@ -16,7 +15,7 @@ from tessera.sources.writers import write_delimited
 def word_count(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Count words over every document and save them as tab-separated part
     files; returns the counts read back from those files."""
-    counts = tx.word_count(spread(load_table(spark, root, "documents").select("text")), "text")
+    counts = tx.word_count(load_table(spark, root, "documents").select("text"), "text")
     out = out or scratch_path(spark, "word-count")
     write_delimited(counts, out, sep="\t")
     back = spark.read.text(out)

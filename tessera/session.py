@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -34,8 +35,9 @@ def build_session(master: str | None = None, app_name: str = "tessera",
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share, as named by ``spark.checkpoint.dir``.
 
-    Checkpoints and intermediate tables go here.  Only when the session names
-    no such folder (a local test session) is a fresh temporary one set.
+    Checkpoints and intermediate tables go here.  Without
+    that setting a session inside one process gets a fresh temporary one; on a
+    cluster other machines couldn't see it, so an error names the setting.
     """
     sc = spark.sparkContext
     base = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not re.fullmatch(r"local(\[[^]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="tessera-")
         sc.setCheckpointDir(base)
         return base
@@ -55,9 +59,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one job's output."""
     root = shared_dir(spark).rstrip("/")
     return f"{root}/tessera-output/{name}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tools can open the path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-

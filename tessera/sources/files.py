@@ -14,19 +14,24 @@ from pyspark.sql import functions as F
 _NO_NULL_TEXT = "\u0000"
 
 
-def read_csv_raw(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """CSV without header or schema: columns ``_c0, _c1, ...``, all strings."""
-    return spark.read.csv(path)
+def read_csv_raw(spark: SparkSession, path: str | Sequence[str], multiline: bool = False) -> DataFrame:
+    """CSV without header or schema: columns ``_c0, _c1, ...``, all strings as they stand.
+
+    An empty unquoted field is null and ``""`` the empty string.  Line breaks in
+    quoted fields need ``multiline``, with which one task reads each whole file.
+    """
+    return spark.read.csv(path, escape='"', multiLine=multiline, nullValue=_NO_NULL_TEXT)
 
 
 def read_csv_typed(spark: SparkSession, path: str | Sequence[str], schema: str,
                    header: bool = False, keep_empty_strings: bool = True,
-                   multiline: bool = True, **options: str) -> DataFrame:
+                   multiline: bool = False, **options: str) -> DataFrame:
     """CSV with a declared schema.
 
     Fields are not trimmed, so the blank after a comma-plus-space separator
     stays part of the value.  Quotes escape by doubling (RFC 4180); quoted
-    fields may hold commas, quotes and line breaks.  A malformed number reads
+    fields may hold commas and quotes.  Line breaks inside them need
+    ``multiline``, with which one task reads each whole file.  A malformed number reads
     as null (permissive mode).  With ``keep_empty_strings`` an empty unquoted
     field is null and ``""`` is the empty string.
     """

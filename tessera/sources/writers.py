@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ids import dense_index
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "error", **options: str) -> str:
     """Plain Parquet save; ``mode='error'`` refuses to replace an existing path."""
@@ -41,8 +43,14 @@ def write_hash_clustered(df: DataFrame, path: str, cols: Sequence[str],
 
 
 def write_n_files(df: DataFrame, path: str, n: int, mode: str = "error") -> str:
-    """Spread rows round-robin over exactly ``n`` evenly filled files."""
-    df.repartition(n).write.mode(mode).parquet(path)
+    """Spread rows over exactly ``n`` files (as many as rows, if fewer) whose row counts differ by one at most.
+
+    Rows are numbered across all splits first: dealing each split's rows out by
+    itself would leave some files empty.
+    """
+    numbered = dense_index(df, [F.xxhash64(*df.columns)], "_row")
+    (numbered.repartitionById(n, F.pmod(F.col("_row"), F.lit(n)).cast("int")).drop("_row")
+     .write.mode(mode).parquet(path))
     return path
 
 
@@ -52,7 +60,13 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
 
     No shuffle: each task sorts its rows by the partition columns and keeps
     one file open at a time, so a hot value is still written by many tasks.
+    Directory names can't tell an empty text from null, so a column that holds
+    both is refused.
     """
+    texts = [c for c in cols if df.schema[c].dataType.simpleString() == "string"]
+    mixed = df.agg(F.lit(True).alias("any"), *[(F.bool_or(F.col(c).isNull()) & F.bool_or(F.col(c) == "")).alias(c) for c in texts]).first()
+    if any(mixed[c] for c in texts):
+        raise ValueError(f"a column of {texts} has both nulls and empty texts")
     df.write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 

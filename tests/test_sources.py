@@ -11,7 +11,7 @@ from tessera.sources.files import read_csv_typed, read_json_lines, read_lines_ta
 def test_csv_quotes_empties_and_nulls(spark, tmp_path):
     path = tmp_path / "t.csv"
     path.write_text('TR1,"a, ""b""",,1999,2.5,AR1\nTR2,"",r,x,,AR2\nTR3,"two\nlines",r,2000,1,AR3\n')
-    rows = read_csv_typed(spark, str(path), "track_id string, title string, release string, year int, "
+    rows = read_csv_typed(spark, str(path), multiline=True, schema="track_id string, title string, release string, year int, "
                                             "duration float, artist_id string").orderBy("track_id").collect()
     assert [tuple(r) for r in rows] == [("TR1", 'a, "b"', None, 1999, 2.5, "AR1"),
                                         ("TR2", "", "r", None, None, "AR2"),
