@@ -10,20 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MISSING = -9999
 TEMPERATURE_ELEMENTS = ("TMAX", "TMIN", "TAVG")
+WEATHER_ELEMENTS = (*TEMPERATURE_ELEMENTS, "PRCP", "SNOW", "SNWD")
 # Layout: station 1-11, year 12-15, month 16-17, element 18-21, then day d at
 # p = 22 + 8 (d - 1): value p..p+4, measurement p+5, quality p+6, source p+7.
 HEADER_WIDTH = 21
 SLOT_WIDTH = 8
 VALUE_WIDTH = 5
 
-DAILY_SCHEMA = ("station_id string, year int, month int, element string, day int, value int, "
-                "measurement string, quality string, source string")
-
 
 def _flag(line: Column, length: Column, pos: Column) -> Column:
     """One flag character, a blank when the trimmed line ends before it."""
@@ -111,6 +109,68 @@ def station_element_coverage(valid: DataFrame) -> DataFrame:
         F.max("value").alias("max_value"))
 
 
+def calendar_date() -> Column:
+    """The date of a slot, null if the month has no such day."""
+    first = F.when(F.col("month").between(1, 12), F.make_date("year", "month", F.lit(1)))
+    date = F.date_add(first, F.col("day") - 1)
+    return F.when(F.month(date) == F.col("month"), date)
+
+
+def temperature_anomalies(valid: DataFrame, first_year: int = 1961, last_year: int = 1990,
+                          elements: Sequence[str] = TEMPERATURE_ELEMENTS) -> DataFrame:
+    """Per year and element: the mean departure of all observations from the
+    normal of their station and calendar month, its mean from ``first_year`` to ``last_year``.
+
+    Values are summed per month first, so the normals come from a window over a
+    station's years and the lines are read once.
+    """
+    months = (_temperatures(valid, elements).groupBy("station_id", "element", "month", "year")
+              .agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("n")))
+    over_years = Window.partitionBy("station_id", "element", "month")
+    in_period = F.col("year").between(first_year, last_year)
+    normal = (F.sum(F.when(in_period, F.col("total"))).over(over_years)
+              / F.sum(F.when(in_period, F.col("n"))).over(over_years))
+    return (months.withColumn("normal", normal).filter(F.col("normal").isNotNull()).groupBy("year", "element")
+            .agg((F.sum(F.col("total") - F.col("n") * F.col("normal")) / F.sum("n")).alias("mean_anomaly"),
+                 F.sum("n").alias("n_obs"), F.count_distinct("station_id").alias("n_stations")))
+
+
+def daily_weather(valid: DataFrame, elements: Sequence[str] = WEATHER_ELEMENTS) -> DataFrame:
+    """One row per station and date with a column per element, in the source's units.
+
+    Where revised lines give a day several values, the column holds the mean of
+    the different ones.  Both steps use the same partitioning, so rows are shuffled once.
+    """
+    values = (valid.filter(F.col("element").isin(list(elements)))
+              .select("station_id", calendar_date().alias("date"), "element", "value").filter(F.col("date").isNotNull())
+              .repartition("station_id", "date").distinct())
+    return values.groupBy("station_id", "date").agg(
+        *[F.avg(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in elements])
+
+
+def station_element_gaps(daily: DataFrame) -> DataFrame:
+    """Per station, element and year: the longest run of days without a value,
+    and its first day, the earliest of equally long ones.
+
+    Years between a pair's first and last that have no line at all count as one
+    long gap each.  A group holds at most the days of one year.
+    """
+    reported = F.when(F.col("value") != MISSING, F.dayofyear(calendar_date()))
+    years = daily.groupBy("station_id", "element", "year").agg(F.array_sort(F.collect_set(reported)).alias("days"))
+    following = F.lead("year").over(Window.partitionBy("station_id", "element").orderBy("year"))
+    every = (years.withColumn("last", F.coalesce(following - 1, "year"))
+             .select("station_id", "element", F.col("year").alias("own"), "days", F.explode(F.sequence("year", "last")).alias("year")))
+    days = F.when(F.col("year") == F.col("own"), F.col("days")).otherwise(F.array().cast("array<int>"))
+    end = F.dayofyear(F.make_date("year", F.lit(12), F.lit(31))) + 1
+    bounded = every.select("station_id", "element", "year", F.concat(F.array(F.lit(0)), days, F.array(end)).alias("days"))
+    gaps = F.transform(F.slice("days", 2, F.size("days")), lambda day, i: F.struct(
+        (day - F.get("days", i) - 1).alias("length"), (-F.get("days", i)).alias("earlier")))
+    longest = bounded.select("station_id", "element", "year", F.array_max(gaps).alias("gap"))
+    start = F.date_add(F.make_date("year", F.lit(1), F.lit(1)), -F.col("gap.earlier"))
+    return longest.select("station_id", "element", "year", F.col("gap.length").alias("longest_gap"),
+                          F.when(F.col("gap.length") > 0, start).alias("gap_start"))
+
+
 def annual_precipitation(valid: DataFrame, element: str = "PRCP") -> DataFrame:
     """Per station and year: total valid precipitation (tenths of a mm), the
     number of days that reported it and the wettest day's value.

@@ -64,6 +64,21 @@ def annual_precipitation(spark: SparkSession, root: str) -> DataFrame:
     return cl.annual_precipitation(valid(spark, root))
 
 
+def temperature_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return cl.temperature_anomalies(valid(spark, root))
+
+
+def station_element_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return cl.station_element_gaps(daily(spark, root))
+
+
+def daily_weather_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write one row per station and day as Parquet, so that later jobs need not parse lines."""
+    out = out or scratch_path(spark, "daily-weather")
+    cl.daily_weather(valid(spark, root)).write.mode("error").parquet(out)
+    return spark.read.parquet(out)
+
+
 PARSE_DAILY_LINES_SQL = r"""
 WITH b AS (SELECT regexp_replace(line, '\s+$', '') AS t FROM daily_lines),
 c AS (SELECT t, length(t) AS len FROM b),
@@ -102,6 +117,37 @@ SELECT station_id, element, year, count(*) AS n_valid, min(value) AS min_value,
 FROM ({VALID_OBSERVATIONS_SQL}) GROUP BY station_id, element, year
 """
 
+TEMPERATURE_ANOMALIES_SQL = f"""
+WITH v AS (SELECT * FROM ({VALID_OBSERVATIONS_SQL}) WHERE element IN ('TMAX', 'TMIN', 'TAVG')),
+n AS (SELECT station_id, element, month, avg(value::DOUBLE) AS normal FROM v WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL)
+SELECT v.year, v.element, avg(v.value - n.normal) AS mean_anomaly, count(*) AS n_obs,
+       count(DISTINCT v.station_id) AS n_stations
+FROM v JOIN n ON v.station_id = n.station_id AND v.element = n.element AND v.month = n.month GROUP BY v.year, v.element
+"""
+
+DAILY_WEATHER_TABLE_SQL = f"""
+WITH v AS (SELECT DISTINCT station_id, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date, element, value
+           FROM ({VALID_OBSERVATIONS_SQL}) WHERE element IN ('TMAX', 'TMIN', 'TAVG', 'PRCP', 'SNOW', 'SNWD'))
+SELECT station_id, date, avg(value) FILTER (WHERE element = 'TMAX') AS tmax,
+       avg(value) FILTER (WHERE element = 'TMIN') AS tmin, avg(value) FILTER (WHERE element = 'TAVG') AS tavg,
+       avg(value) FILTER (WHERE element = 'PRCP') AS prcp, avg(value) FILTER (WHERE element = 'SNOW') AS snow,
+       avg(value) FILTER (WHERE element = 'SNWD') AS snwd
+FROM v WHERE date IS NOT NULL GROUP BY station_id, date
+"""
+
+STATION_ELEMENT_GAPS_SQL = f"""
+WITH p AS (SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date FROM ({PARSE_DAILY_LINES_SQL})),
+span AS (SELECT station_id, element, min(year) AS a, max(year) AS b FROM p GROUP BY station_id, element),
+y AS (SELECT station_id, element, unnest(generate_series(a, b))::INT AS year FROM span),
+d AS (SELECT *, unnest(generate_series(make_date(year, 1, 1), make_date(year, 12, 31), INTERVAL 1 DAY))::DATE AS date FROM y),
+m AS (SELECT * FROM d WHERE (station_id, element, date) NOT IN
+      (SELECT (station_id, element, date) FROM p WHERE value <> -9999 AND date IS NOT NULL)),
+i AS (SELECT *, date - row_number() OVER (PARTITION BY station_id, element, year ORDER BY date)::INT AS run FROM m),
+r AS (SELECT station_id, element, year, count(*)::INT AS n, min(date) AS start FROM i GROUP BY station_id, element, year, run),
+best AS (SELECT *, row_number() OVER (PARTITION BY station_id, element, year ORDER BY n DESC, start) AS o FROM r)
+SELECT y.station_id, y.element, y.year, coalesce(best.n, 0) AS longest_gap, best.start AS gap_start
+FROM y LEFT JOIN best ON y.station_id = best.station_id AND y.element = best.element AND y.year = best.year AND best.o = 1
+"""
 
 ANNUAL_PRECIPITATION_SQL = f"""
 SELECT station_id, year, sum(value)::BIGINT AS total_tenths_mm, count(*) AS n_days, max(value) AS max_day

@@ -15,6 +15,9 @@ JOBS = [
     ("station_element_coverage", plans.STATION_ELEMENT_COVERAGE_SQL),
     ("annual_mean_by_station", plans.ANNUAL_MEAN_BY_STATION_SQL),
     ("annual_precipitation", plans.ANNUAL_PRECIPITATION_SQL),
+    ("temperature_anomalies", plans.TEMPERATURE_ANOMALIES_SQL),
+    ("station_element_gaps", plans.STATION_ELEMENT_GAPS_SQL),
+    ("daily_weather_table", plans.DAILY_WEATHER_TABLE_SQL),
 ]
 
 
@@ -72,6 +75,34 @@ def test_validity_and_annual_means(spark):
     assert means == {(2023, "TMAX"): (40.0, 4), (2023, "TMIN"): (-40.0, 1)}
 
 
+def test_gaps_of_repeated_lines_and_silent_years(spark):
+    january = "USW00000001202001TMAX" + "".join(slot(5) for _ in range(10)) + "".join(slot(-9999) for _ in range(21))
+    february = "USW00000001202002TMAX" + "".join(slot(5, q="X") for _ in range(31))   # three slots are no days
+    december = "USW00000001202212TMAX" + "".join(slot(5) for _ in range(31))
+    daily = cl.parse_daily_lines(lines(spark, january, january, february, december))
+    got = {r.year: (r.longest_gap, str(r.gap_start)) for r in cl.station_element_gaps(daily).collect()}
+    assert got == {2020: (306, "2020-03-01"), 2021: (365, "2021-01-01"), 2022: (334, "2022-01-01")}
+
+
+def test_weather_of_revised_days(spark):
+    header = "USW00000001202302"
+    data = lines(spark, header + "TMAX" + slot(10) + slot(-9999), header + "TMAX" + slot(10) + slot(7),
+                 header + "TMAX" + slot(20), header + "PRCP" + "".join(slot(3) for _ in range(30)), header + "WIND" + slot(1))
+    rows = {r.date.day: r for r in cl.daily_weather(cl.valid_observations(cl.parse_daily_lines(data))).collect()}
+    assert len(rows) == 28
+    assert (rows[1].tmax, rows[1].prcp, rows[2].tmax, rows[3].tmax) == (15.0, 3.0, 7.0, None)
+
+
+def test_anomalies_ignore_a_stations_level(spark):
+    def station(name, level):
+        return [f"{name}{year}07TMAX" + slot(level + 10 * (year - 1970)) for year in (1970, 1971, 2000)]
+
+    data = lines(spark, *station("USW00000001", 0), *station("USW00000002", 500), "USW00000003200007TMAX" + slot(99))
+    got = {r.year: (r.mean_anomaly, r.n_obs, r.n_stations)
+           for r in cl.temperature_anomalies(cl.valid_observations(cl.parse_daily_lines(data))).collect()}
+    assert got == {1970: (-5.0, 2, 2), 1971: (5.0, 2, 2), 2000: (295.0, 2, 2)}
+
+
 def test_annual_means_match_sql_and_write_one_csv_per_element(spark, odd, tmp_path):
     out = tmp_path / "means"
     df = plans.annual_mean_temperature(spark, odd, str(out))

@@ -128,6 +128,22 @@ def test_index_recall_and_exact_scores(spark, odd, tmp_path):
     assert dots.filter(F.abs(F.col("score") - F.col("dot")) > 1e-6 * (1 + F.abs("dot"))).count() == 0
 
 
+def test_recall_per_user(spark, small):
+    users, _ = plans.factor_sides(spark, small)
+    rows = plans.exact_vs_approx_recall(spark, small, k=20, n_tables=8, leaf_size=60).collect()
+    assert len(rows) == users.count()
+    assert all(r.n_exact == 20 and 0 <= r.n_found <= 20 and r.recall == r.n_found / 20 for r in rows)
+    assert sum(r.recall for r in rows) / len(rows) >= 0.8
+
+
+def test_grid_search_saves_and_scores_each_model(spark, small, tmp_path):
+    grid = [(3, 0.1, 5.0), (4, 1.0, 10.0)]
+    rows = plans.als_grid_search(spark, small, str(tmp_path), grid=grid).collect()
+    assert [(r.rank, r.reg, r.alpha) for r in rows] == grid
+    assert all(0 < r.map <= 1 and 0 < r.precision_at_k <= 1 for r in rows)
+    assert {p.name for p in tmp_path.iterdir()} == {recommend.model_name(*point) for point in grid}
+
+
 def test_approx_evaluation_close_to_exact(spark, small):
     exact = plans.evaluate_exact_top_k(spark, small).first()
     approx = plans.evaluate_approx_top_k(spark, small).first()
