@@ -58,8 +58,8 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
                       mode: str = "error") -> str:
     """One directory per value of ``cols``; filters on them prune directories.
 
-    No shuffle: each task sorts its rows by the partition columns and keeps
-    one file open at a time, so a hot value is still written by many tasks.
+    Rows of one value are brought together first, so there are few files per
+    value; Spark splits a value that is large, so that several tasks write it.
     Directory names can't tell an empty text from null, so a column that holds
     both is refused.
     """
@@ -67,7 +67,7 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
     mixed = df.agg(F.lit(True).alias("any"), *[(F.bool_or(F.col(c).isNull()) & F.bool_or(F.col(c) == "")).alias(c) for c in texts]).first()
     if any(mixed[c] for c in texts):
         raise ValueError(f"a column of {texts} has both nulls and empty texts")
-    df.write.mode(mode).partitionBy(*cols).parquet(path)
+    df.hint("rebalance", *map(F.col, cols)).write.mode(mode).partitionBy(*cols).parquet(path)
     return path
 
 
@@ -85,9 +85,12 @@ def write_bucketed(df: DataFrame, table: str, key: str, n_buckets: int, path: st
     """Save as a catalog table bucketed and sorted on ``key``.
 
     Joins and aggregations on ``key`` between tables with the same bucket
-    count then plan without a shuffle.  The data lives at ``path``.
+    count then plan without a shuffle.  The data lives at ``path``.  Rows of one
+    bucket are brought together first, and only a large bucket has several files.
     """
-    (df.write.mode(mode).bucketBy(n_buckets, key).sortBy(key)
+    bucket = F.pmod(F.hash(key), F.lit(n_buckets))
+    gathered = df.withColumn("_bucket", bucket).hint("rebalance", F.col("_bucket")).drop("_bucket")
+    (gathered.write.mode(mode).bucketBy(n_buckets, key).sortBy(key)
        .option("path", path).saveAsTable(table))
     return table
 

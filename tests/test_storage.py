@@ -96,3 +96,14 @@ def test_csv_to_parquet_refuses_to_overwrite(spark, tmp_path):
     with pytest.raises(Exception):
         plans.csv_to_parquet(spark, str(csv), out)
     assert plans.csv_to_parquet(spark, str(csv), out, mode="overwrite").count() == 2
+
+
+def test_files_do_not_grow_with_tasks(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 16).selectExpr("id", "concat('name', id % 40) AS name")
+    parts = str(tmp_path / "parts")
+    writers.write_partitioned(rows, parts, ["name"])
+    assert len(_files(parts)) == 40
+    table = writers.write_bucketed(rows, "few_files", "id", 8, str(tmp_path / "buckets"))
+    assert len(_files(str(tmp_path / "buckets"))) == 8
+    assert spark.table(table).columns == rows.columns and spark.table(table).count() == 4000
+    spark.sql(f"DROP TABLE {table}")
