@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tessera.operators import climate as cl
-from tessera.streaming.totals import read_totals, start_running_totals
+from tessera.streaming.totals import compact_totals, read_totals, start_running_totals
 
 KEYS = ["year", "element"]
+VALUES = ["total", "n_obs"]
 
 
 def _temperatures(lines: DataFrame) -> DataFrame:
@@ -29,5 +30,9 @@ def start_annual_means(spark: SparkSession, source: str, schema: StructType, tab
 
 
 def read_annual_means(spark: SparkSession, table: str) -> DataFrame:
-    t = read_totals(spark, table, KEYS, ["total", "n_obs"])
+    t = read_totals(spark, table, KEYS, VALUES)
     return t.select("year", "element", (F.col("total") / F.col("n_obs")).alias("mean_tenths"), "n_obs")
+
+
+def compact_annual_means(spark: SparkSession, table: str) -> None:
+    compact_totals(spark, table, KEYS, VALUES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tessera.streaming.totals import read_totals, start_running_totals
+from tessera.streaming.totals import compact_totals, read_totals, start_running_totals
 
 KEYS = ["track_id"]
 VALUES = ["total_count", "n_rows"]
@@ -24,3 +24,7 @@ def start_play_totals(spark: SparkSession, source: str, schema: StructType, tabl
 
 def read_play_totals(spark: SparkSession, table: str) -> DataFrame:
     return read_totals(spark, table, KEYS, VALUES)
+
+
+def compact_play_totals(spark: SparkSession, table: str) -> None:
+    compact_totals(spark, table, KEYS, VALUES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tessera.streaming.plays import read_play_totals, start_play_totals
+from tessera.streaming.plays import compact_play_totals, read_play_totals, start_play_totals
 
 SCHEMA = "user_id string, track_id string, count long, split string"
 
@@ -22,6 +22,31 @@ def test_play_totals_across_restart(spark, tmp_path):
     assert got == {"t1": (7, 3), "t2": (5, 1)}
 
 
+def test_compacted_totals_stay_equal(spark, tmp_path):
+    source, table, ckpt = (str(tmp_path / n) for n in ("in", "table", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def arrive(*rows):
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        start_play_totals(spark, source, schema, table, ckpt).awaitTermination()
+
+    def totals():
+        return {r.track_id: (r.total_count, r.n_rows) for r in read_play_totals(spark, table).collect()}
+
+    arrive(("u1", "t1", 2, "train"), ("u1", "t2", 1, "train"))
+    arrive(("u2", "t1", 3, "train"))
+    compact_play_totals(spark, table)
+    assert totals() == {"t1": (5, 2), "t2": (1, 1)}
+    plan = read_play_totals(spark, table)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch" in plan  # batches in the snapshot are not scanned again
+    arrive(("u3", "t1", 4, "test"), ("u3", "t3", 8, "test"))
+    want = {"t1": (9, 3), "t2": (1, 1), "t3": (8, 1)}
+    assert totals() == want
+    compact_play_totals(spark, table)
+    compact_play_totals(spark, table)  # nothing new
+    assert totals() == want
+
+
 def test_annual_means_stream_matches_batch(spark, tmp_path):
     from tessera.operators import climate as cl
     from tessera.streaming.climate import read_annual_means, start_annual_means
