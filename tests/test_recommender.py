@@ -160,3 +160,13 @@ def test_relevant_items_and_conform_columns(spark):
     assert tidy.dtypes == [("user", "string"), ("item", "int"), ("count", "bigint")]
     got = {r.user: r.relevant for r in metrics.relevant_items(tidy).collect()}
     assert got == {"u1": [1, 3], "u2": [2]}
+
+
+def test_equal_items_share_no_large_leaf(spark, tmp_path):
+    items = spark.range(620).selectExpr(
+        "concat('i', id) AS id", "IF(id < 600, array(1f, 2f), array(float(id % 7), float(id % 5))) AS features")
+    path = retrieval.build_index(spark, items, str(tmp_path / "index"), n_tables=3, leaf_size=50)
+    sizes = spark.read.parquet(f"{path}/buckets").groupBy("table_id", "bucket").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 50
+    users = spark.createDataFrame([("u", [1.0, 1.0])], "id string, features array<float>")
+    assert retrieval.approx_top_k(spark, path, users, 10).count() == 10
