@@ -28,7 +28,15 @@ con del el en es las lo los no para por se su una y
 """.split())
 
 # Elements whose content is never shown as text.
-HIDDEN = frozenset("head script style noscript template svg iframe object select textarea".split())
+HIDDEN = frozenset("head title script style noscript template svg iframe object select textarea".split())
+# Those whose content is no markup.
+RAW = frozenset("title script style iframe textarea".split())
+# What can stand in a head; anything else ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+# What can't stand in a drawing or a list of options, and ends one that was left open.
+OUTSIDE = frozenset("""
+article aside blockquote dd div dl dt footer form h1 h2 h3 h4 h5 h6 header li main nav ol p pre section table ul
+""".split())
 # Elements that hold a page's furniture.
 FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
 # Elements that hold a page's article.
@@ -49,6 +57,45 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
 MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A slash at the end of a tag that belongs to a value without quotes.
+BARE_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
+
+
+def self_closed(attributes: str) -> bool:
+    return attributes.endswith("/") and not BARE_VALUE.search(attributes)
+
+
+def hidden_end(html: str, at: int, name: str, closed: bool) -> int:
+    """Where the hidden element ``name``, whose start tag ends at ``at``, ends.
+
+    That is after its end tag.  Without one it is before the end tag of its
+    parent, or before an element that can't stand in it.
+    """
+    if name in RAW and (close := re.compile(rf"</{name}\s*>", re.I).search(html, at)):
+        return close.end()
+    if closed:
+        return at
+    inside = [name]  # open elements
+    while tag := TAG.search(html, at):
+        if inside == ["head"] and html[at:tag.start()].strip():
+            return at
+        at = tag.end()
+        inner = (tag[2] or "").lower()
+        if tag[1]:
+            if inner not in inside:
+                return tag.start()
+            while inside.pop() != inner:
+                pass
+            if not inside:
+                return at
+        elif inner == "body" or (inner and inside == ["head"] and inner not in IN_HEAD) or (
+                name in ("svg", "select") and inner in OUTSIDE and "foreignobject" not in inside):
+            return tag.start()
+        elif inner in RAW and (close := re.compile(rf"</{inner}\s*>", re.I).search(html, at)):
+            at = close.end()
+        elif inner and inner not in VOID and not self_closed(tag[3]):
+            inside.append(inner)
+    return at if inside == ["head"] else len(html)
 
 
 @dataclass
@@ -96,8 +143,7 @@ def blocks_of(html: str) -> list[Block]:
                 while stack.pop()[0] != name:
                     pass
         elif name in HIDDEN:
-            close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(html, at)
-            at = close.end() if close else len(html)
+            at = hidden_end(html, at, name, self_closed(tag[3]))
         elif name == "a":
             in_link = 1
         elif name not in VOID and name not in INLINE and name != "p":

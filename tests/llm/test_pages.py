@@ -26,6 +26,19 @@ def test_articles_of_short_blocks_are_kept():
     assert main_text("<nav><a>x</a></nav><article><h1>A</h1><p>B</p></article><footer>f</footer>") == "A B"
 
 
+def test_hidden_elements_without_end_tags():
+    good = "<article><p>One.</p>{}<p>Two.</p></article>"
+    for head in ("<head><title>No</title><meta charset=utf-8>", "<head><title>No<style>p{}</style></head>", "<head><script>1</script><body>",
+                 "<head><title>No</title><noscript><img src=x><body>", "<head><style>p{}</head>"):
+        assert main_text(f"<html>{head}{good.format('')}</html>") == "One. Two.", head
+    for hidden in ("<svg/>", '<svg class="i"/>', "<p><svg><path d=1></p>", "<a href=x><svg><g><path></a>", "<select><option>no", "<object data='x'/>",
+                   "<div><object><b>no</b></div>", "<iframe src='x'/>", "<div><template><i>no</div>", "<svg><path><svg/></svg>",
+                   "<svg><foreignObject><div>no</div></foreignObject></svg>", "<object><object>no</object>no</object>",
+                   "<iframe src=//x/></iframe>", "<svg><title>no</title><path/></svg>"):
+        assert main_text(good.format(hidden)) == "One. Two.", hidden
+    assert main_text("<head><title>No</title>" + good.format("<svg><path>") + "<svg></svg>") == "One. Two."
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, "t"), (2, None, "", "t"), (None, "u", "<article>a <", "t"), (3, "u", "<p", "t"),
             (4, "u", "<article>" + "<div>" * 3000 + "deep" + " word" * 50000, "t"), (1, "u", None, "t")]
