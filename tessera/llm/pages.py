@@ -3,6 +3,8 @@
 The first pass labels blocks by where they stand, link density, length and
 stop-word density.  What is too short to tell stays open; the second pass gives
 it the label of the nearest decided neighbour in the same region of the page.
+Stop words are known of English, German, French and Spanish; on pages in other
+languages the other signs decide alone.
 """
 
 from __future__ import annotations
@@ -159,15 +161,30 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block) -> bool | None:
-    """True for main text, False for furniture, None where the block is too short to tell."""
+def stop_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?") in STOP_WORDS for w in words)
+
+
+def known_language(blocks: list[Block]) -> bool:
+    """Whether the page's longer blocks have about as many known stop words as prose has."""
+    texts = [words for b in blocks if not b.furniture and b.link_share <= 0.5 and len(words := b.text.lower().split()) >= 10]
+    return sum(map(stop_words, texts)) >= 0.15 * sum(map(len, texts))
+
+
+def first_label(block: Block, known: bool) -> bool | None:
+    """True for main text, False for furniture, None where the block is too short to tell.
+
+    Stop words count only if the page's language is ``known``.
+    """
     if block.furniture or block.link_share > 0.5:
         return False
     words = block.text.lower().split()
     if len(words) < 10:
         return None
-    common = sum(w.strip(".,;:!?") in STOP_WORDS for w in words) / len(words)
-    return True if block.region or common >= 0.2 else None if common >= 0.1 else False
+    if block.region or not known:
+        return True
+    common = stop_words(words) / len(words)
+    return True if common >= 0.2 else None if common >= 0.1 else False
 
 
 def main_text(html: str) -> str:
@@ -179,7 +196,8 @@ def main_text(html: str) -> str:
     article.
     """
     blocks = blocks_of(html)
-    labels = [first_label(b) for b in blocks]
+    known = known_language(blocks)
+    labels = [first_label(b, known) for b in blocks]
     kept = []
     last: dict[int, tuple[int, bool]] = {}
     before = []

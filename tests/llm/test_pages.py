@@ -39,6 +39,14 @@ def test_hidden_elements_without_end_tags():
     assert main_text("<head><title>No</title>" + good.format("<svg><path>") + "<svg></svg>") == "One. Two."
 
 
+def test_pages_in_other_languages_keep_their_text():
+    for good in ("Город стоит на берегу реки и считается одним из самых старых в этой стране.",
+                 "Miasto leży nad rzeką i jest jednym z najstarszych w całym kraju, więc warto je zobaczyć."):
+        assert main_text(f"<nav>x</nav><div>{good}</div><p><a>one</a> <a>two</a></p><footer>{good}</footer>") == good
+    prose, names = "The town lies on the river and it is one of the oldest in the land. " * 2, "Ada Bo Cy Di Ed Flo Gus Hal Ida Jo"
+    assert main_text(f"<div>{prose}</div><div>{names}</div>") == prose.strip()
+
+
 def test_odd_rows(spark):
     rows = [(1, "u", None, "t"), (2, None, "", "t"), (None, "u", "<article>a <", "t"), (3, "u", "<p", "t"),
             (4, "u", "<article>" + "<div>" * 3000 + "deep" + " word" * 50000, "t"), (1, "u", None, "t")]
