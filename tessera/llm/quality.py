@@ -65,15 +65,48 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.design(x) @ self.weights, -30, 30)))
 
 
+def cap_of(positive: np.ndarray) -> np.ndarray:
+    return np.maximum(2 * np.quantile(positive, 0.98, axis=0), 0.2)
+
+
+def extremes(x: np.ndarray, cap: np.ndarray) -> np.ndarray:
+    """Per row, the highest share of ``cap`` that a feature has."""
+    return (x / cap).max(axis=1)
+
+
 def class_prior(positive: np.ndarray, unlabelled: np.ndarray, cap: np.ndarray) -> float:
     """The share of positives among the unlabelled, as the largest one that their features allow.
 
     If a share p of the positives and u of the unlabelled stay below some share
     of ``cap`` in every feature, the prior is at most u / p.
     """
-    p, u = (positive / cap).max(axis=1), (unlabelled / cap).max(axis=1)
-    bounds = [np.mean(u <= at) / np.mean(p <= at) for at in np.quantile(p, [0.5, 0.75, 0.9, 0.97])]
-    return float(np.clip(min(bounds), 0.05, 0.99))
+    p, u = extremes(positive, cap), extremes(unlabelled, cap)
+    return _prior(p, [np.mean(u <= at) for at in _limits(p)])
+
+
+def _limits(p: np.ndarray) -> list[float]:
+    return np.quantile(p, [0.5, 0.75, 0.9, 0.97]).tolist()
+
+
+def _prior(p: np.ndarray, shares: list[float]) -> float:
+    return float(np.clip(min(u / np.mean(p <= at) for u, at in zip(shares, _limits(p))), 0.05, 0.99))
+
+
+def prior_of_all(positive: np.ndarray, docs: DataFrame, labelled: DataFrame) -> float:
+    """``class_prior`` with all ``docs`` (an id and a text) whose ids aren't ``labelled`` as the unlabelled."""
+    cap = cap_of(positive)
+    p = extremes(positive, cap)
+    id_col = docs.columns[0]
+
+    def measure(batch: pa.RecordBatch) -> dict:
+        x = np.array([features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, N_FEATURES)
+        return {id_col: batch.column(0), "u": pa.array(extremes(x, cap))}
+
+    # Texts are measured before the join, so that only numbers are shuffled.
+    free = (map_batches(docs, measure, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, u double")
+            .join(labelled, id_col, "left_anti"))
+    n, *below = free.agg(F.count("u"), *[F.count_if(F.col("u") <= at) for at in _limits(p)]).first()
+    return _prior(p, [b / n for b in below])
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 1500,
@@ -83,7 +116,7 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
     With the logistic loss l, the risk is prior * E+[l(1)] + max(0, Eu[l(0)] - prior * E+[l(0)]).
     While the second part is negative, steps go up along it instead of down.
     """
-    cap = np.maximum(2 * np.quantile(positive, 0.98, axis=0), 0.2)
+    cap = cap_of(positive)
     prior = class_prior(positive, unlabelled, cap) if prior is None else prior
     model = Model(cap, np.zeros(1 + 2 * len(cap)))
     p, u = model.design(positive), model.design(unlabelled)
@@ -113,13 +146,14 @@ def sample(df: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 4000) -> Model:
     """Fit on at most ``most`` texts labelled good and ``most`` unlabelled ones, outside the held-out third.
 
+    The share of good texts is estimated from all unlabelled ones outside it.
     Ids are sampled before their texts are read.  Without any good text, or any
     unlabelled one, nothing can be learned: every text then scores 0.5.
     """
     usable = labels.select(F.col(id_col).alias("_id"), "quality").filter(~held_out("_id"))
     good = sample(usable.filter("quality = 1").select("_id"), most, "_id").withColumn("good", F.lit(True))
-    free = (docs.select(F.col(id_col).alias("_id")).filter(~held_out("_id"))
-            .join(usable.filter("quality is not null").select("_id"), "_id", "left_anti"))
+    labelled = usable.filter("quality is not null").select("_id")
+    free = docs.select(F.col(id_col).alias("_id")).filter(~held_out("_id")).join(labelled, "_id", "left_anti")
     chosen = good.unionByName(sample(free, most, "_id").withColumn("good", F.lit(False)))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
 
@@ -132,7 +166,9 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not is_good.any() or is_good.all():
         return Model(np.ones(N_FEATURES), np.zeros(1 + 2 * N_FEATURES))
     order = np.lexsort([*x.T, is_good])  # rows come in any order; sums shall not
-    return fit(x[order][is_good[order]], x[order][~is_good[order]])
+    positive, unlabelled = x[order][is_good[order]], x[order][~is_good[order]]
+    training = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter(~held_out("_id"))
+    return fit(positive, unlabelled, prior_of_all(positive, training, labelled))
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

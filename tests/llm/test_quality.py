@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from tessera.llm import quality
 from tessera.llm.quality import class_prior, features, fit, good_texts, held_out, score_texts, train
 
 rng = random.Random(1)
@@ -39,6 +40,19 @@ def test_prior_is_estimated():
     assert abs(class_prior(good, mixed, np.full(good.shape[1], 0.2)) - 0.8) < 0.08
 
 
+def test_prior_counts_all_unlabelled_texts(spark, monkeypatch):
+    data = rows(900)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in data], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in data if i % 3 == 0], "doc_id bigint, quality int")
+    used = []
+    monkeypatch.setattr(quality, "fit", lambda positive, unlabelled, prior=None: used.append((positive, len(unlabelled), prior)))
+    train(docs, labels, most=60)
+    kept = {r.doc_id for r in docs.filter(~held_out()).collect()}
+    free = np.array([features(t) for i, t, _ in data if i % 3 and i in kept])
+    (positive, n, prior), = used
+    assert n == 60 < len(free) and prior == class_prior(positive, free, quality.cap_of(positive))
+
+
 def test_odd_rows(spark):
     model = fit(np.array([features(prose()) for _ in range(50)]), np.array([features(t) for _, t, _ in rows(100)]))
     df = spark.createDataFrame([(1, None), (2, ""), (None, "a"), (3, "word " * 200_000), (3, "word " * 200_000)],
