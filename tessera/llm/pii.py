@@ -30,8 +30,8 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Candidates beyond the strict patterns: national phone numbers and long mixed tokens.
 LOOSE_PHONE = re.compile(r"(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ /-])[0-9]{3,4}[ -][0-9]{3,5}(?![\w-])")
-TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,128}(?![A-Za-z0-9_-])")
-SECRET_SHAPE = re.compile(r"[A-Z]{4}[A-Z0-9]{16}|[0-9a-f]{16,128}|[a-z]{2,4}_[A-Za-z0-9]{20,}")
+TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])[A-Za-z0-9_-]{16,}(?![A-Za-z0-9_-])")
+SECRET_SHAPE = re.compile(r"[A-Z]{4}[A-Z0-9]{16}|[0-9a-f]{16,}|[a-z]{2,4}_[A-Za-z0-9]{20,}")
 
 # Endings and beginnings that are known to belong to such data.
 DOMAINS = frozenset("com org net edu gov io co de fr es uk it nl ch at eu info".split())

@@ -31,6 +31,14 @@ def test_labelers_decide_on_loose_candidates(spark):
     assert (got[41].n_email, got[41].n_ip, got[41].n_card, got[41].n_phone) == (1, 1, 1, 1)
 
 
+def test_long_keys_are_secrets(spark):
+    long = "".join(hashlib.sha512(str(i).encode()).hexdigest() for i in range(3))
+    texts = [f"the password={hashlib.md5(str(i).encode()).hexdigest()} is old" for i in range(40)] + [f"the password={long} is old"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    clean = {r.doc_id: r.text for r in redact(docs, train(docs)).collect()}
+    assert clean[40] == clean[0] == "the password=<SECRET> is old"
+
+
 def test_unreliable_labelers_lose_weight():
     # The third labeler says yes to everything.
     model = fit_spans([("secret", (1, 1, 1), 500), ("secret", (-1, -1, 1), 500), ("secret", (1, 0, 1), 50), ("secret", (-1, 0, 1), 50)])
