@@ -190,11 +190,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, radius: int = 3) -> DataFrame:
     """``docs`` with one row of each near-duplicate group, that with the smallest id.
 
-    Rows without an id are told apart by their text.  Of rows that repeat an id,
-    any one stays.
+    Rows without an id are told apart by their text, and so are rows that share
+    an id.  Of rows that repeat both, any one stays.
     """
     key = next(name for i in range(len(docs.columns) + 1) if (name := f"key{i}") not in docs.columns)
-    keyed = docs.withColumn(key, F.coalesce(F.col(id_col), F.xxhash64(text_col, F.lit("no id"))))
+    keyed = docs.withColumn(key, F.struct(F.coalesce(F.col(id_col), F.xxhash64(text_col, F.lit("no id"))).alias("id"),
+                                       F.xxhash64(text_col).alias("text")))
     groups = near_duplicates(keyed, key, text_col, shingle, radius)
     first = stored(groups.filter(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count(F.lit(1)).alias("component_id")),
                    "group-firsts")

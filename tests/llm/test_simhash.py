@@ -68,3 +68,9 @@ def test_odd_rows(spark):
     assert kept.columns == df.columns
     ids = [r.doc_id for r in kept.collect()]
     assert len(ids) == 3 and {8, 1} < set(ids) and {3, None} & set(ids)
+
+
+def test_different_texts_with_one_id_are_kept(spark):
+    rows = [(1, "a b c d e"), (1, "v w x y z"), (1, "v w x y z"), (2, "A b c d e"), (3, "k l m n o")]
+    kept = one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[1], rows[4]]
