@@ -10,6 +10,7 @@ languages the other signs decide alone.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -40,7 +41,9 @@ OUTSIDE = frozenset("""
 article aside blockquote dd div dl dt footer form h1 h2 h3 h4 h5 h6 header li main nav ol p pre section table ul
 """.split())
 # Elements that hold a page's furniture.
-FURNITURE = frozenset("nav header footer aside form menu dialog button".split())
+FURNITURE = frozenset("nav header footer aside menu dialog button".split())
+# Those whose paragraphs don't belong to the running text if they are links.
+LISTED = frozenset("li dd td th ul ol dl".split())
 # Elements that hold a page's article.
 ARTICLE = frozenset(["article", "main"])
 # Words of a class, id or role that mark furniture.
@@ -57,16 +60,31 @@ sub sup time tt u var wbr
 # Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)(?:>|\Z)""", re.S)
-MARK = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# A quote matters only after an equals sign; one that is never closed is part of a plain value.
+VALUE = r"""=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+TAG = re.compile(rf"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^=>]++|{VALUE})*+)(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(rf"""([^\s/=>]+)\s*({VALUE})""")
 # A slash at the end of a tag that belongs to a value without quotes.
 BARE_VALUE = re.compile(r"""=\s*[^\s"'=]*/\Z""")
+# A class such as "no-sidebar" says what else a page has, not what the element is.
+ABOUT_OTHERS = frozenset("has have no not with without hide show".split())
 
 
 def self_closed(attributes: str) -> bool:
     return attributes.endswith("/") and not BARE_VALUE.search(attributes)
 
 
+def is_marked(attributes: str) -> bool:
+    """Whether a class, id or role names furniture."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            for label in value.lstrip("= \t\r\n\f").strip("\"'").lower().split():
+                words = re.split(r"[^a-z]+", label)
+                if words[0] not in ABOUT_OTHERS and not MARKS.isdisjoint(words):
+                    return True
+    return False
+
+
 def hidden_end(html: str, at: int, name: str, closed: bool) -> int:
     """Where the hidden element ``name``, whose start tag ends at ``at``, ends.
 
@@ -106,21 +124,29 @@ class Block:
     link_share: float
     region: int  # of the enclosing article, or 0
     furniture: bool
+    listed: bool  # in a list or table
+    form: int  # the form around it, or 0
 
 
 def blocks_of(html: str) -> list[Block]:
-    """The page's non-empty blocks of text in page order."""
+    """The page's non-empty blocks of text in page order.
+
+    A form is furniture unless it is wrapped around the page: around an article,
+    or around most of the text.
+    """
     blocks, parts, linked = [], [], []
-    stack: list[tuple[str, bool, int]] = []  # open elements: name, in furniture, region
-    regions = in_link = at = 0
+    stack: list[tuple[str, bool, int, int]] = []  # open elements: name, in furniture, region, form
+    regions = forms = in_link = at = 0
+    marked = False  # whether the paragraph is
+    wrappers = set()
 
     def end_block():
         text = " ".join("".join(parts).split())
         if text:
             links = sum(len(x) for x in " ".join(linked).split())
             shown = len(text.replace(" ", ""))
-            _, furniture, region = stack[-1] if stack else ("", False, 0)
-            blocks.append(Block(text, links / shown, region, furniture))
+            name, furniture, region, form = stack[-1] if stack else ("", False, 0, 0)
+            blocks.append(Block(text, links / shown, region, furniture or marked, name in LISTED, form))
         parts.clear()
         linked.clear()
 
@@ -138,6 +164,7 @@ def blocks_of(html: str) -> list[Block]:
         name = tag[2].lower()
         if name not in INLINE:
             end_block()
+            marked = marked and name in VOID
         if tag[1]:
             if name == "a":
                 in_link = 0
@@ -148,16 +175,26 @@ def blocks_of(html: str) -> list[Block]:
             at = hidden_end(html, at, name, self_closed(tag[3]))
         elif name == "a":
             in_link = 1
-        elif name not in VOID and name not in INLINE and name != "p":
-            _, furniture, region = stack[-1] if stack else ("", False, 0)
-            marked = {w for m in MARK.finditer(tag[3]) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
+        elif name == "p":
+            marked = is_marked(tag[3])
+        elif name not in VOID and name not in INLINE:
+            _, furniture, region, form = stack[-1] if stack else ("", False, 0, 0)
+            if name == "form" and not form:
+                forms += 1
+                form = forms
             if name in ARTICLE and not region:
                 regions += 1
                 region = regions
-            stack.append((name, furniture or name in FURNITURE or
-                          (name not in ("html", "body") and not MARKS.isdisjoint(marked)), region))
+                wrappers.add(form)
+            stack.append((name, furniture or name in FURNITURE or (name not in ("html", "body") and is_marked(tag[3])), region, form))
     add(html[at:])
     end_block()
+    shown = Counter()
+    for block in blocks:
+        if not block.furniture:
+            shown[block.form] += len(block.text)
+    for block in blocks:
+        block.furniture |= block.form > 0 and block.form not in wrappers and 2 * shown[block.form] <= shown.total()
     return blocks
 
 
@@ -174,9 +211,10 @@ def known_language(blocks: list[Block]) -> bool:
 def first_label(block: Block, known: bool) -> bool | None:
     """True for main text, False for furniture, None where the block is too short to tell.
 
-    Stop words count only if the page's language is ``known``.
+    Stop words count only if the page's language is ``known``.  In an article,
+    only lists of links are furniture, a paragraph may well be one link.
     """
-    if block.furniture or block.link_share > 0.5:
+    if block.furniture or (block.link_share > 0.5 and (block.listed or not block.region)):
         return False
     words = block.text.lower().split()
     if len(words) < 10:
@@ -191,8 +229,8 @@ def main_text(html: str) -> str:
     """The blocks labelled as main text, joined by one space.
 
     Open blocks take the label of the nearest decided block of their region,
-    the earlier one if two are equally near.  Furniture says nothing about an
-    article around it.  A region without any decided block is kept if it is an
+    the earlier one if two are equally near.  What is dropped from an
+    article says nothing about the rest of it.  A region without any decided block is kept if it is an
     article.
     """
     blocks = blocks_of(html)
@@ -203,7 +241,7 @@ def main_text(html: str) -> str:
     before = []
     for i, (block, label) in enumerate(zip(blocks, labels)):
         before.append(last.get(block.region))
-        if label is not None and not (block.region and block.furniture):
+        if label is not None and (label or not block.region):
             last[block.region] = (i, label)
     after: dict[int, tuple[int, bool]] = {}
     for i in range(len(blocks) - 1, -1, -1):
@@ -211,7 +249,7 @@ def main_text(html: str) -> str:
         if label is None:
             near = [x for x in (before[i], after.get(block.region)) if x]
             label = min(near, key=lambda x: abs(x[0] - i))[1] if near else block.region > 0
-        elif not (block.region and block.furniture):
+        elif (label or not block.region):
             after[block.region] = (i, label)
         if label:
             kept.append(block.text)

@@ -30,6 +30,7 @@ from tessera.sources.tables import load_table
 DEPTH = 4  # words of a phrase
 FILTER_BITS = 24  # of the table that tells which hashes may be frequent; its size doesn't follow the corpus
 GROUP_ROWS = 250_000  # suffixes that a group holds about
+SHARES = 64  # of a language's phrases that are ranked apart first
 UNKNOWN = "und"
 
 # What a byte is: part of a word, a blank between words, or the end of a piece.
@@ -253,10 +254,13 @@ def mine_phrases(docs: DataFrame, least: int = 30, top: int = 2000, lang_col: st
                      .unionByName(pairs.select("lang", F.array("h1", "h2").alias("words"), "n"))
                      .unionByName(subtrees(rows, least, n_groups)), "phrases")
 
-    # Names are looked up only for phrases that can be among the first by their numbers.
+    # Names are looked up only for phrases that can be among the first by their numbers.  They are ranked
+    # in shares of a language before its tasks meet.
     by_lang = Window.partitionBy("lang")
-    leading = (score(phrases).withColumn("place", F.rank().over(by_lang.orderBy(F.desc("score"), F.desc("a"))))
-               .filter(F.col("place") <= top))
+    leading = score(phrases).withColumn("share", F.pmod(F.xxhash64("words"), F.lit(SHARES)))
+    for among in (Window.partitionBy("lang", "share"), by_lang):
+        place = F.rank().over(among.orderBy(F.desc("score"), F.desc("a")))
+        leading = leading.withColumn("place", place).filter(F.col("place") <= top)
     named = (leading.select("*", F.posexplode("words").alias("i", "hash")).join(words.select("lang", "hash", "word"), ["lang", "hash"])
              .groupBy("lang", "words", "a", "l", "r", "score").agg(F.array_sort(F.collect_list(F.struct("i", "word"))).alias("named"))
              .withColumn("phrase", F.array_join(F.col("named.word"), " ")))

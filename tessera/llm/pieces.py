@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from tessera.llm.tasks import map_batches, once
 from tessera.sources.tables import load_table
 
 SPACE = "▁"  # how pieces write a space
+SHORT = 64  # characters of a word whose ids are kept
+KNOWN = 120_000  # words after which those not met since are forgotten
 
 
 class Pieces:
@@ -49,37 +52,72 @@ class Pieces:
                          else texts[i].replace(SPACE, " ").encode() for i in ids]
         self.longest = max(map(len, self.id_of))
         self.matches = ahocorasick.Automaton()
-        for text in self.id_of:
-            self.matches.add_word(text, text)
+        for text in filter(lambda t: len(t) > 1, self.id_of):  # where none of these ends, a character stands alone
+            self.matches.add_word(text, (text, len(text)))
         self.matches.make_automaton()
         # Where no piece goes on with a space after another character, words are independent of each other.
-        apart = not any(SPACE in t.lstrip(SPACE) for t in self.id_of)
+        self.apart = apart = not any(SPACE in t.lstrip(SPACE) for t in self.id_of)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
-        self.pairs: dict[tuple[str, str], bool] = {}
+        self.split: dict[str, tuple[str, str] | None] = {}
+        self.pairs: dict[str, dict[str, bool]] = defaultdict(dict)  # whether a piece may follow another
+        self.n_pairs = 0
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words known before the last ones
 
-    def merged(self, text: str) -> list[str]:
-        """Merge the best-scored pair of neighbours, the first of equals, until none is a piece."""
-        parts = list(text)
-        while True:
+    def halves(self, piece: str) -> tuple[str, str] | None:
+        """The two parts that ``piece`` is merged from, or None if merging its characters doesn't end in it.
+
+        The best-scored pair of neighbours is merged first, the first of equals.
+        """
+        if piece in self.split:
+            return self.split[piece]
+        parts = list(piece)
+        while len(parts) > 2:
             pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
             if not pairs:
-                return parts
+                break
             _, i = min(pairs)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        found = self.split[piece] = (parts[0], parts[1]) if len(parts) == 2 else None
+        return found
 
     def follows(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces as they are."""
-        if len(self.pairs) > 300_000:
-            self.pairs.clear()
-        fits = self.pairs[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        if self.n_pairs > 300_000:
+            for known in self.pairs.values():
+                known.clear()
+            self.n_pairs = 0
+        self.n_pairs += 1
+        fits = self.pairs[before][piece] = self._stays_apart(before, piece)
         return fits
 
+    def _stays_apart(self, left: str, right: str) -> bool:
+        """Undo the merges on both sides of the boundary, the last one first.  A merge across
+        it that scores better than the one undone would have come before that."""
+        if len(right) > 1 and not self.halves(right):
+            return False
+        score, never, always = self.score, float("-inf"), float("inf")
+        undone, undone_right = never, False
+        while left:
+            across = score.get(left + right, never)
+            if across > undone or (undone_right and across == undone):  # of equals the first is merged
+                return False
+            left_score = score[left] if len(left) > 1 else always
+            right_score = score[right] if len(right) > 1 else always
+            if left_score == right_score == always:
+                return True
+            undone_right = right_score <= left_score
+            if undone_right:
+                undone, right = right_score, self.halves(right)[0]
+            else:
+                undone, left = left_score, self.halves(left)[1]
+        return True
+
     def segments(self, text: str) -> Iterator[list[str]]:
         """The pieces of ``text``, in runs that are final."""
         last, done, committed = {0: ""}, 0, 0  # last: the piece that ends at a position
         pairs, far = self.pairs, 8 * self.longest
-        for end, piece in self.matches.iter(text):
+        for end, (piece, size) in self.matches.iter(text):
             while done < end:  # positions where no piece ends follow a character of which none is made
                 done += 1
                 if done not in last:
@@ -87,8 +125,8 @@ class Pieces:
             end += 1
             if end in last:
                 continue
-            before = last[end - len(piece)]
-            fits = pairs.get((before, piece))
+            before = last[end - size]
+            fits = pairs[before].get(piece)
             if self.follows(before, piece) if fits is None else fits:
                 last[end] = piece
                 if end - committed > far:
@@ -101,6 +139,28 @@ class Pieces:
             last.setdefault(at, text[at - 1])
         yield self._path(last, committed, len(text))
 
+    def short(self, word: str) -> list[str]:
+        """The pieces of a word that is too short for anything to be final before its end."""
+        last: list[str | None] = ["", *[None] * len(word)]
+        after: list[dict[str, bool] | None] = [self.pairs[""], *[None] * len(word)]  # what may follow the last piece
+        for end, (piece, size) in self.matches.iter(word):
+            end += 1
+            if last[end] is None:
+                at = end - size
+                known = after[at]
+                if known is None:  # no piece ends there, so its character stands alone
+                    last[at] = word[at - 1]
+                    known = after[at] = self.pairs[last[at]]
+                fits = known.get(piece)
+                if self.follows(last[at], piece) if fits is None else fits:
+                    last[end] = piece
+                    after[end] = self.pairs[piece]
+        path, at = [], len(word)
+        while at:
+            path.append(last[at] or word[at - 1])
+            at -= len(path[-1])
+        return path[::-1]
+
     def _common(self, last: dict[int, str], start: int, stop: int) -> int:
         """The last boundary that the paths from all live positions share."""
         shared = None
@@ -120,20 +180,27 @@ class Pieces:
             stop -= len(path[-1])
         return path[::-1]
 
-    def _ids(self, word: str) -> bytes:
-        """The ids of ``word`` as they lie in an int32 array; those of short words are kept."""
-        code = self.code
-        data = b"".join([code.get(p) or b"".join([code[b] for b in p.encode()]) for run in self.segments(word) for p in run])
-        if len(word) <= 64:
-            if len(self.known) > 200_000:
-                self.known.clear()
-            self.known[word] = data
+    def _ids(self, word: str, key: str | None = None) -> bytes:
+        """The ids of ``word`` as they lie in an int32 array.  Those of recent short words are kept, under ``key``."""
+        if data := self.older.get(key):
+            self.known[key] = data
+            return data
+        code, short = self.code, len(word) <= SHORT
+        pieces = self.short(word) if short else [p for run in self.segments(word) for p in run]
+        data = b"".join([code.get(p) or b"".join([code[b] for b in p.encode()]) for p in pieces])
+        if short and key is not None:
+            if len(self.known) >= KNOWN:
+                self.known, self.older = {}, self.known
+            self.known[key] = data
         return data
 
     def encode(self, text: str) -> np.ndarray:
-        known, ids = self.known, self._ids
-        words = self.words.findall(self.processor.normalize(text))
-        return np.frombuffer(b"".join([known.get(w) or ids(w) for w in words]), dtype=np.int32)
+        ids, text = self._ids, self.processor.normalize(text)
+        if self.apart and text.startswith(SPACE) and SPACE * 2 not in text:
+            data = [self.known.get(w) or ids(SPACE + w, w) for w in text[1:].split(SPACE)]
+        else:
+            data = [ids(w) for w in self.words.findall(text)]
+        return np.frombuffer(b"".join(data), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, without the space that encoding puts first."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -24,8 +25,10 @@ from tessera.sources.tables import load_table
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+# An address is found from its sign on; a search for what stands before would start anew at each letter.
+MAILBOX = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
+IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Candidates beyond the strict patterns: national phone numbers and long mixed tokens.
@@ -47,11 +50,24 @@ def luhn(digits: str) -> bool:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
 
 
+def emails(text: str) -> Iterator[tuple[str, int, int]]:
+    """Addresses from left to right, each with all of its mailbox that no earlier one took."""
+    done = 0
+    for m in DOMAIN.finditer(text):
+        start = m.start()
+        while start > done and text[start - 1] in MAILBOX:
+            start -= 1
+        if start < m.start():
+            done = m.end()
+            yield "email", start, done
+
+
 def strict_spans(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of what the strict patterns and their checks accept."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = [*emails(text)]
     if "." in text:
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text)
+                  if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = m[0].replace(" ", "").replace("-", "")
         if 12 <= len(digits) <= 19 and luhn(digits):

@@ -26,6 +26,30 @@ def test_articles_of_short_blocks_are_kept():
     assert main_text("<nav><a>x</a></nav><article><h1>A</h1><p>B</p></article><footer>f</footer>") == "A B"
 
 
+def test_wrappers_around_a_page_keep_its_text():
+    good = "The town lies on the river and it is one of the oldest in the land."
+    search = "<form><label>Enter the name of the town that you are in and the date</label></form>"
+    for page in ("<form action=x><nav><a>x</a></nav><div>{}</div></form>", "<form><article><p>{}</p></article></form>",
+                 '<div class="content no-sidebar"><article><p>{}</p></article></div>', '<article class="post has-social"><p>{}</p></article>',
+                 "<main class='with-ads'><p>{}</p></main>" + search, "<div>{}</div>" + search.replace(" and the date", "")):
+        assert main_text(f"<body>{page.format(good)}</body>") == good, page
+
+
+def test_paragraphs_of_an_article():
+    good = "<article><p>One is here.</p>{}<p>Two.</p></article>"
+    for furniture in ('<p class="advert">Buy this.</p>', "<p id=cookie-notice>We use<br>them.", "<ul><li><a href=x>More of the same</a></li></ul>"):
+        assert main_text(good.format(furniture)) == "One is here. Two.", furniture
+    assert main_text(good.format("<p><a href=x>The whole report of the town's council is here to read.</a></p>")) == (
+        "One is here. The whole report of the town's council is here to read. Two.")
+
+
+def test_quotes_in_tags():
+    assert main_text("<article><p title=it's>One is here.</p><p>Two don't go.</p></article>") == "One is here. Two don't go."
+    assert main_text("<article><p title=\"a > b\" x='>'>One.</p><p a = \"1\"b=2>Two.</p></article>") == "One. Two."
+    assert main_text('<article><p>One <a href="x>link</a>.</p></article>') == "One link."
+    assert main_text("<article><p " + "a='" * 20_000 + ">x") == "x"
+
+
 def test_hidden_elements_without_end_tags():
     good = "<article><p>One.</p>{}<p>Two.</p></article>"
     for head in ("<head><title>No</title><meta charset=utf-8>", "<head><title>No<style>p{}</style></head>", "<head><script>1</script><body>",

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
+import time
 
 from tessera.llm.pii import candidates, find_spans, fit_spans, luhn, redact, strict_spans, train
 
@@ -17,6 +19,36 @@ def test_strict_spans():
         ("email", "a.b%c@mail.example.com"), ("ip", "10.0.0.255"), ("card", CARD), ("phone", "+1 (555) 010-9999")]
 
 
+def plain_spans(text):
+    """The strict patterns as they are stated, with their checks."""
+    def digits(span):
+        return re.sub("[^0-9]", "", span)
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda x: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda x: all(int(p) < 256 for p in x.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda x: 12 <= len(digits(x)) <= 19 and luhn(digits(x))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda x: 9 <= len(digits(x)) <= 15)}
+    return [(kind, *m.span()) for kind, (pattern, good) in checks.items() for m in re.finditer(pattern, text) if good(m[0])]
+
+
+def test_strict_spans_equal_their_patterns():
+    rng = random.Random(8)
+    for alphabet in ("a@.-", "0123.", "01 -", "+(1) .", "a1@._%+- é"):
+        for _ in range(3000):
+            text = "".join(rng.choices(alphabet, k=rng.randint(0, 40)))
+            assert strict_spans(text) == plain_spans(text), text
+    assert plain_spans(TEXT) == strict_spans(TEXT)
+
+
+def test_long_runs_take_no_longer_than_their_length():
+    assert [k for k, *_ in strict_spans("0" * 5000 + ".1.1.1")] == ["ip"]
+    start = time.perf_counter()
+    for text in ("1" * 1_000_000 + ".", "a" * 1_000_000 + " @", "a" * 1_000_000 + "@b", "a@" * 500_000, "1." * 500_000,
+                 "+1" + "(" * 1_000_000, "a-" * 500_000, "0-" * 500_000):
+        candidates(text)
+    assert time.perf_counter() - start < 30
+
+
 def test_labelers_decide_on_loose_candidates(spark):
     rng = random.Random(2)
     hexes = ["".join(rng.choice("abcdef") + rng.choice("0123456789") for _ in range(16)) for _ in range(60)]
