@@ -61,10 +61,25 @@ def test_exact_top_k_merges_item_blocks(spark):
     U, I = rng.random((9, 4)), rng.random((30, 4))
     u = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(U)], "u int, f array<double>")
     i = spark.createDataFrame([(j, row.tolist()) for j, row in enumerate(I)], "idx int, f array<double>")
-    got = exact_top_k(u, i, 5, user_block=4, item_block=7)
     S = U @ I.T
-    for r in got.collect():
-        assert r.idx == int(np.argsort(-S[r.u], kind="stable")[r.rank - 1])
+    for user_block, item_block in ((4, 7), (100, 3), (3, 100)):  # blocks smaller than k too
+        got = exact_top_k(u, i, 5, user_block, item_block).collect()
+        assert len(got) == 9 * 5
+        for r in got:
+            assert r.idx == int(np.argsort(-S[r.u], kind="stable")[r.rank - 1])
+
+
+def test_leading_items_hold_the_best():
+    from tessera.functions.vectors import leading_items
+    rng = np.random.default_rng(2)
+    U, I = rng.normal(size=(6, 4)), rng.normal(size=(20_000, 4)) * rng.pareto(2, (20_000, 1))
+    U[0] = 0
+    I = I[np.argsort(-np.linalg.norm(I, axis=1))]
+    norms = np.linalg.norm(I, axis=1)
+    assert leading_items(U, I, norms, np.full(6, -np.inf), 10).shape[1] == 20_000  # a zero vector prefers nothing
+    found = leading_items(U[1:], I, norms, np.full(5, -np.inf), 10)
+    assert found.shape[1] < 5_000
+    np.testing.assert_allclose(np.sort(found)[:, -10:], np.sort(U[1:] @ I.T)[:, -10:])
 
 
 def test_recommend_matches_sql(spark, small):
