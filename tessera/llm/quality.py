@@ -26,6 +26,8 @@ PUNCTUATION = re.compile(r"[!?;:]")
 CAPITALS = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 DIGITS = re.compile(r"[0-9]")
 N_FEATURES = 8
+LEVELS = 4  # of a feature, where unlabelled texts are counted by cells
+UNIT = 1 << 20  # of whole numbers that stand for shares
 
 
 def features(text: str) -> list[float]:
@@ -92,40 +94,69 @@ def _prior(p: np.ndarray, shares: list[float]) -> float:
     return float(np.clip(min(u / np.mean(p <= at) for u, at in zip(shares, _limits(p))), 0.05, 0.99))
 
 
-def prior_of_all(positive: np.ndarray, docs: DataFrame, labelled: DataFrame) -> float:
-    """``class_prior`` with all ``docs`` (an id and a text) whose ids aren't ``labelled`` as the unlabelled."""
+@dataclass
+class Mixture:
+    """Unlabelled texts as cells of similar features: a mean row of the design and a number of texts for each."""
+
+    design: np.ndarray
+    n: np.ndarray
+    prior: float  # share of good texts
+
+
+def mixture_of_all(positive: np.ndarray, docs: DataFrame, labelled: DataFrame) -> Mixture | None:
+    """All ``docs`` (an id and a text) whose ids aren't ``labelled``, or None if there are none.
+
+    Each feature has ``LEVELS`` levels, so the driver gets 65,536 cells at most.
+    """
     cap = cap_of(positive)
     p = extremes(positive, cap)
     id_col = docs.columns[0]
+    model = Model(cap, np.zeros(0))
+    names = [f"d{i}" for i in range(1, 1 + 2 * N_FEATURES)]
 
     def measure(batch: pa.RecordBatch) -> dict:
         x = np.array([features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, N_FEATURES)
-        return {id_col: batch.column(0), "u": pa.array(extremes(x, cap))}
+        design = model.design(x)[:, 1:]
+        cell = np.minimum(LEVELS * design[:, :N_FEATURES], LEVELS - 1).astype(np.int64) @ LEVELS ** np.arange(N_FEATURES)
+        # Whole numbers add up to the same sums in any order.
+        return {id_col: batch.column(0), "cell": pa.array(cell), "u": pa.array(extremes(x, cap)),
+                **{name: pa.array(column) for name, column in zip(names, np.rint(design.T * UNIT).astype(np.int64))}}
 
     # Texts are measured before the join, so that only numbers are shuffled.
-    free = (map_batches(docs, measure, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, u double")
-            .join(labelled, id_col, "left_anti"))
-    n, *below = free.agg(F.count("u"), *[F.count_if(F.col("u") <= at) for at in _limits(p)]).first()
-    return _prior(p, [b / n for b in below])
+    free = map_batches(docs, measure, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, cell bigint, u double, "
+                                      + ", ".join(f"{name} bigint" for name in names)).join(labelled, id_col, "left_anti")
+    limits = [F.count_if(F.col("u") <= at) for at in _limits(p)]
+    cells = np.array(sorted(free.groupBy("cell").agg(F.count(F.lit(1)), *limits, *map(F.sum, names)).collect()), dtype=float)
+    if not len(cells):
+        return None
+    n, below, sums = cells[:, 1], cells[:, 2:2 + len(limits)], cells[:, 2 + len(limits):]
+    design = np.hstack([np.ones((len(n), 1)), sums / UNIT / n[:, None]])
+    return Mixture(design, n, _prior(p, (below.sum(axis=0) / n.sum()).tolist()))
+
+
+def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> Model:
+    """Learn from features of good and of unlabelled texts."""
+    cap = cap_of(positive)
+    design = Model(cap, np.zeros(0)).design(unlabelled)
+    prior = class_prior(positive, unlabelled, cap) if prior is None else prior
+    return fit_mixture(positive, Mixture(design, np.ones(len(design)), prior))
 
 
-def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None, steps: int = 1500,
-        rate: float = 0.1, decay: float = 1e-4) -> Model:
+def fit_mixture(positive: np.ndarray, mixture: Mixture, steps: int = 1500, rate: float = 0.1, decay: float = 1e-4) -> Model:
     """Minimise the non-negative risk by gradient steps on all rows at once.
 
     With the logistic loss l, the risk is prior * E+[l(1)] + max(0, Eu[l(0)] - prior * E+[l(0)]).
     While the second part is negative, steps go up along it instead of down.
     """
-    cap = cap_of(positive)
-    prior = class_prior(positive, unlabelled, cap) if prior is None else prior
+    cap, prior = cap_of(positive), mixture.prior
     model = Model(cap, np.zeros(1 + 2 * len(cap)))
-    p, u = model.design(positive), model.design(unlabelled)
+    p, u, share = model.design(positive), mixture.design, mixture.n / mixture.n.sum()
     first, second = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
         fp, fu = p @ model.weights, u @ model.weights
         sp, su = 1 / (1 + np.exp(-fp)), 1 / (1 + np.exp(-fu))
-        negative = np.logaddexp(0, fu).mean() - prior * np.logaddexp(0, fp).mean()
-        slope = u.T @ su / len(u) - prior * (p.T @ sp) / len(p)
+        negative = share @ np.logaddexp(0, fu) - prior * np.logaddexp(0, fp).mean()
+        slope = u.T @ (share * su) - prior * (p.T @ sp) / len(p)
         grad = -slope if negative < 0 else prior * (p.T @ (sp - 1)) / len(p) + slope
         grad = grad + decay * model.weights
         first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad**2
@@ -144,31 +175,24 @@ def sample(df: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 4000) -> Model:
-    """Fit on at most ``most`` texts labelled good and ``most`` unlabelled ones, outside the held-out third.
+    """Fit on at most ``most`` texts labelled good and all unlabelled ones, outside the held-out third.
 
-    The share of good texts is estimated from all unlabelled ones outside it.
     Ids are sampled before their texts are read.  Without any good text, or any
     unlabelled one, nothing can be learned: every text then scores 0.5.
     """
     usable = labels.select(F.col(id_col).alias("_id"), "quality").filter(~held_out("_id"))
-    good = sample(usable.filter("quality = 1").select("_id"), most, "_id").withColumn("good", F.lit(True))
-    labelled = usable.filter("quality is not null").select("_id")
-    free = docs.select(F.col(id_col).alias("_id")).filter(~held_out("_id")).join(labelled, "_id", "left_anti")
-    chosen = good.unionByName(sample(free, most, "_id").withColumn("good", F.lit(False)))
-    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
+    good = sample(usable.filter("quality = 1").select("_id"), most, "_id")
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter(~held_out("_id"))
 
     def measure(batch: pa.RecordBatch) -> dict:
-        return {"good": batch.column(0),
-                "x": pa.array([features(t.as_py() or "") for t in batch.column(1)], pa.list_(pa.float64()))}
+        return {"x": pa.array([features(t.as_py() or "") for t in batch.column(0)], pa.list_(pa.float64()))}
 
-    rows = map_batches(texts.select("good", "_text"), measure, "good boolean, x array<double>").collect()
-    x, is_good = np.array([r.x for r in rows]), np.array([r.good for r in rows], dtype=bool)
-    if not is_good.any() or is_good.all():
+    rows = map_batches(texts.join(F.broadcast(good), "_id").select("_text"), measure, "x array<double>").collect()
+    positive = np.array(sorted(r.x for r in rows))  # rows come in any order; sums shall not
+    mixture = mixture_of_all(positive, texts, usable.filter("quality is not null").select("_id")) if len(rows) else None
+    if mixture is None:
         return Model(np.ones(N_FEATURES), np.zeros(1 + 2 * N_FEATURES))
-    order = np.lexsort([*x.T, is_good])  # rows come in any order; sums shall not
-    positive, unlabelled = x[order][is_good[order]], x[order][~is_good[order]]
-    training = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter(~held_out("_id"))
-    return fit(positive, unlabelled, prior_of_all(positive, training, labelled))
+    return fit_mixture(positive, mixture)
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

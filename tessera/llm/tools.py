@@ -9,6 +9,7 @@ call becomes one line of canonical JSON.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -28,6 +29,22 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def parsed(text: str | None) -> object:
+    """The value of a JSON text that can be written as JSON again.
+
+    Raises ValueError or RecursionError for all others, such as numbers beyond
+    a double, half a character pair, or nesting without end.
+    """
+    def finite(number: str) -> float:
+        if not math.isfinite(value := float(number)):
+            raise ValueError(f"{number} is no finite number")
+        return value
+
+    value = json.loads(text or "", parse_float=finite, parse_constant=finite)
+    canonical(value).encode()
+    return value
+
+
 def fault(value: object, schema: Mapping, at: str = "arguments") -> str | None:
     """The first way in which a value breaks a schema, or None.
 
@@ -38,7 +55,8 @@ def fault(value: object, schema: Mapping, at: str = "arguments") -> str | None:
         return None
     kind = schema.get("type")
     if kind in ("integer", "number"):
-        fits = isinstance(value, (int, float)) and not isinstance(value, bool) and (kind == "number" or value == int(value))
+        fits = isinstance(value, (int, float)) and not isinstance(value, bool) and (
+            kind == "number" or isinstance(value, int) or value.is_integer())
     else:
         fits = kind is None or isinstance(value, TYPES[kind])
     if not fits:
@@ -144,8 +162,8 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: Mapping[str, Mappi
 def _line(row: dict, schemas: Mapping[str, Mapping]) -> tuple[str, str]:
     text, problem = row["arguments"], None
     try:
-        arguments = json.loads(text or "")
-    except ValueError:
+        arguments = parsed(text)
+    except (ValueError, RecursionError):
         arguments, problem = text, "arguments are not JSON"
     if not row["is_call"]:
         status = "no_call"

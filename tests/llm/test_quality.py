@@ -40,17 +40,20 @@ def test_prior_is_estimated():
     assert abs(class_prior(good, mixed, np.full(good.shape[1], 0.2)) - 0.8) < 0.08
 
 
-def test_prior_counts_all_unlabelled_texts(spark, monkeypatch):
+def test_all_unlabelled_texts_take_part(spark, monkeypatch):
     data = rows(900)
     docs = spark.createDataFrame([(i, t) for i, t, _ in data], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, q) for i, _, q in data if i % 3 == 0], "doc_id bigint, quality int")
     used = []
-    monkeypatch.setattr(quality, "fit", lambda positive, unlabelled, prior=None: used.append((positive, len(unlabelled), prior)))
+    monkeypatch.setattr(quality, "fit_mixture", lambda positive, mixture: used.append((positive, mixture)))
     train(docs, labels, most=60)
     kept = {r.doc_id for r in docs.filter(~held_out()).collect()}
     free = np.array([features(t) for i, t, _ in data if i % 3 and i in kept])
-    (positive, n, prior), = used
-    assert n == 60 < len(free) and prior == class_prior(positive, free, quality.cap_of(positive))
+    (positive, mixture), = used
+    cap = quality.cap_of(positive)
+    assert len(positive) == 60 and mixture.n.sum() == len(free) and mixture.prior == class_prior(positive, free, cap)
+    design = quality.Model(cap, np.zeros(0)).design(free)
+    np.testing.assert_allclose(mixture.n @ mixture.design, design.sum(axis=0), atol=1e-3)
 
 
 def test_odd_rows(spark):

@@ -1,8 +1,9 @@
 from __future__ import annotations
 
 import json
+import random
 
-from tessera.llm.tools import canonical, fault, link_calls
+from tessera.llm.tools import canonical, fault, levels, link_calls
 
 SCHEMAS = {"f": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}, "y": {"enum": ["a"]}},
                  "additionalProperties": False}}
@@ -43,3 +44,28 @@ def test_faults():
     assert fault({"x": 1, "y": "b"}, SCHEMAS["f"]) == "arguments.y is not one of the allowed values"
     assert fault({"x": 1, "z": 0}, SCHEMAS["f"]) == "arguments.z is unknown"
     assert fault([1, "a"], {"type": "array", "items": {"type": "number"}}) == "arguments[1] is not of type number"
+
+
+def test_arguments_that_no_json_can_hold(spark):
+    # Made up for the test.
+    odd = ['{"x":1e999}', '{"x":NaN}', '{"x":-Infinity}', '{"x":' + "[" * 100_000 + "]" * 100_000 + "}", '{"x":1,"y":"\\ud83d"}',
+           '{"x":' + "9" * 5000 + "}", '{"x":1.5}', None]
+    calls = spark.createDataFrame([(1, i, str(i), "f", a, "x") for i, a in enumerate([*odd, '{"x":2.0}'])], CALLS)
+    results = spark.createDataFrame([(1, i, str(i), "r", "x") for i in range(len(odd) + 1)], RESULTS)
+    got = {r.call_id: r.status for r in link_calls(calls, results, SCHEMAS).collect()}
+    assert got == {str(i): "bad_arguments" for i in range(len(odd))} | {str(len(odd)): "linked"}
+
+
+def test_levels_equal_the_longest_chain(spark):
+    rng = random.Random(7)
+    uses = {(c, i): [rng.randrange(12) for _ in range(rng.choice([0, 1, 1, 2]))] for c in range(12) for i in range(10)}
+
+    def depth(call, seen=()):
+        if call in seen or call not in uses:
+            return None
+        below = [depth((call[0], u), (*seen, call)) for u in uses[call]]
+        return None if None in below else max(below, default=-1) + 1
+
+    rows = [(c, str(i), canonical([{"$result": str(u)} for u in used])) for (c, i), used in uses.items()]
+    got = {(r.conv_id, int(r.call_id)): r.level for r in levels(spark.createDataFrame(rows, "conv_id int, call_id string, arguments string")).collect()}
+    assert got == {call: d for call in uses if (d := depth(call)) is not None}
