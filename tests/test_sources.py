@@ -20,17 +20,17 @@ def test_csv_quotes_empties_and_nulls(spark, tmp_path):
 
 def test_comma_space_file_keeps_blanks(spark, tmp_path):
     path = tmp_path / "boats.txt"
-    path.write_text("101, Interlake, blue\n102, Clipper, Red\n")
+    path.write_text("7, Sea Otter, green\n8, Petrel, Grey\n")
     rows = read_csv_typed(spark, str(path), "bid int, bname string, color string").orderBy("bid").collect()
-    assert [tuple(r) for r in rows] == [(101, " Interlake", " blue"), (102, " Clipper", " Red")]
+    assert [tuple(r) for r in rows] == [(7, " Sea Otter", " green"), (8, " Petrel", " Grey")]
 
 
 def test_json_lines_infer_bigint_and_keep_dates(spark, tmp_path):
     path = tmp_path / "r.json"
-    path.write_text('{"sid":22,"bid":101,"date":"2018-9-5"}\n{"sid":31}\n')
+    path.write_text('{"sid":5,"bid":7,"date":"2019-3-1"}\n{"sid":6}\n')
     df = read_json_lines(spark, str(path))
     assert df.dtypes == [("bid", "bigint"), ("date", "string"), ("sid", "bigint")]
-    assert sorted(map(tuple, df.collect()), key=str) == sorted([(101, "2018-9-5", 22), (None, None, 31)], key=str)
+    assert sorted(map(tuple, df.collect()), key=str) == sorted([(7, "2019-3-1", 5), (None, None, 6)], key=str)
 
 
 def test_lines_tagged_by_file_and_unknown_file_fails(spark, tmp_path):
