@@ -23,7 +23,7 @@ from tessera.sources.tables import load_table
 
 SPACE = "▁"  # how pieces write a space
 SHORT = 64  # characters of a word whose ids are kept
-KNOWN = 120_000  # words after which those not met since are forgotten
+KNOWN = 50_000  # words after which those not met since are forgotten
 
 
 class Pieces:
@@ -83,7 +83,7 @@ class Pieces:
 
     def follows(self, before: str, piece: str) -> bool:
         """Whether merging leaves the two pieces as they are."""
-        if self.n_pairs > 300_000:
+        if self.n_pairs > 150_000:
             for known in self.pairs.values():
                 known.clear()
             self.n_pairs = 0
