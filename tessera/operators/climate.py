@@ -148,6 +148,28 @@ def daily_weather(valid: DataFrame, elements: Sequence[str] = WEATHER_ELEMENTS)
         *[F.avg(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in elements])
 
 
+def warm_spells(weather: DataFrame, first_year: int = 1961, last_year: int = 1990, percent: int = 90,
+                least_days: int = 3) -> DataFrame:
+    """Runs of at least ``least_days`` consecutive dates warmer than usual for their station and month.
+
+    A day is warm above the smallest highest temperature that ``percent`` of the
+    month's days from ``first_year`` to ``last_year`` don't exceed.  ``weather`` is
+    read once, as thresholds come from windows over a station's months.
+    """
+    days = weather.filter(F.col("tmax").isNotNull()).select("station_id", "date", "tmax", F.month("date").alias("month"))
+    month = Window.partitionBy("station_id", "month")
+    usual = F.when(F.year("date").between(first_year, last_year), F.col("tmax"))
+    ranked = (days.withColumn("usual", usual).withColumn("n", F.count("usual").over(month))
+              .withColumn("reached", F.count("usual").over(month.orderBy("tmax"))))
+    limit = F.min(F.when(100 * F.col("reached") >= percent * F.col("n"), F.col("usual"))).over(month)
+    warm = ranked.withColumn("limit", limit).filter(F.col("tmax") > F.col("limit"))
+    # Consecutive dates less their row numbers give the same date.
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy("station_id").orderBy("date")))
+    return (warm.withColumn("run", run).groupBy("station_id", "run")
+            .agg(F.min("date").alias("start_date"), F.count(F.lit(1)).cast("int").alias("n_days"), F.max("tmax").alias("peak"))
+            .filter(F.col("n_days") >= least_days).drop("run"))
+
+
 def station_element_gaps(daily: DataFrame) -> DataFrame:
     """Per station, element and year: the longest run of days without a value,
     and its first day, the earliest of equally long ones.

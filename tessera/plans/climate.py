@@ -79,6 +79,11 @@ def daily_weather_table(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(out)
 
 
+def warm_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Each station's runs of unusually warm days, to see whether they become longer and more frequent."""
+    return cl.warm_spells(cl.daily_weather(valid(spark, root), ["TMAX"]))
+
+
 PARSE_DAILY_LINES_SQL = r"""
 WITH b AS (SELECT regexp_replace(line, '\s+$', '') AS t FROM daily_lines),
 c AS (SELECT t, length(t) AS len FROM b),
@@ -135,6 +140,18 @@ SELECT station_id, date, avg(value) FILTER (WHERE element = 'TMAX') AS tmax,
 FROM v WHERE date IS NOT NULL GROUP BY station_id, date
 """
 
+WARM_SPELLS_SQL = f"""
+WITH d AS (SELECT station_id, date, month(date) AS month, tmax FROM ({DAILY_WEATHER_TABLE_SQL}) WHERE tmax IS NOT NULL),
+base AS (SELECT station_id, month, tmax, count(*) OVER (PARTITION BY station_id, month) AS n,
+                count(*) OVER (PARTITION BY station_id, month ORDER BY tmax) AS reached
+         FROM d WHERE year(date) BETWEEN 1961 AND 1990),
+t AS (SELECT station_id, month, min(tmax) AS threshold FROM base WHERE 10 * reached >= 9 * n GROUP BY station_id, month),
+w AS (SELECT d.station_id, date, tmax, date - row_number() OVER (PARTITION BY d.station_id ORDER BY date)::INT AS run
+      FROM d JOIN t ON d.station_id = t.station_id AND d.month = t.month WHERE tmax > threshold)
+SELECT station_id, min(date) AS start_date, count(*)::INT AS n_days, max(tmax) AS peak
+FROM w GROUP BY station_id, run HAVING count(*) >= 3
+"""
+
 STATION_ELEMENT_GAPS_SQL = f"""
 WITH p AS (SELECT *, try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) AS date FROM ({PARSE_DAILY_LINES_SQL})),
 span AS (SELECT station_id, element, min(year) AS a, max(year) AS b FROM p GROUP BY station_id, element),

@@ -17,6 +17,7 @@ INCOME_FLOOR = 70000
 SORT_COLUMNS = ("last_name", "income")
 CLUSTER_COLUMNS = ("last_name", "zipcode")
 PARTITION_COLUMN = "first_name"
+LOOKUP_COLUMNS = ("last_name", "zipcode")
 N_FILES = 10
 
 
@@ -80,6 +81,14 @@ def write_people_partitioned(spark: SparkSession, root: str, out: str | None = N
     return back.withColumn(PARTITION_COLUMN, F.coalesce(PARTITION_COLUMN, F.lit("")))
 
 
+def write_people_for_lookups(spark: SparkSession, root: str, out: str | None = None,
+                             cols: tuple[str, str] = LOOKUP_COLUMNS) -> DataFrame:
+    """Store people once for lookups by last name and by zip code, each of which reads few files."""
+    out = out or scratch_path(spark, "people-lookups")
+    writers.write_for_lookups(people(spark, root), out, cols)
+    return spark.read.parquet(out)
+
+
 AVG_INCOME_BY_ZIP_SQL = "SELECT zipcode, avg(income::DOUBLE) AS avg_income FROM people GROUP BY zipcode"
 
 MAX_INCOME_BY_NAME_SQL = "SELECT last_name, max(income) AS max_income FROM people GROUP BY last_name"

@@ -111,3 +111,9 @@ def test_annual_means_match_sql_and_write_one_csv_per_element(spark, odd, tmp_pa
         files = list((out / "csv" / f"element={element}").glob("*.csv"))
         assert len(files) == 1
         assert files[0].read_text().splitlines()[0] == "year,mean_tenths"
+
+
+@pytest.mark.parametrize("root", ["small", "odd"])
+def test_warm_spells_match_sql(spark, root, request):
+    path = request.getfixturevalue(root)
+    assert_matches_sql(plans.warm_spells(spark, path), path, plans.WARM_SPELLS_SQL)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,22 @@ def test_files_do_not_grow_with_tasks(spark, tmp_path):
     assert len(_files(str(tmp_path / "buckets"))) == 8
     assert spark.table(table).columns == rows.columns and spark.table(table).count() == 4000
     spark.sql(f"DROP TABLE {table}")
+
+
+def test_lookups_by_either_column_read_few_rows(spark, tmp_path):
+    # Made up: 300 names with even numbers, 400 zip codes in steps of ten, and some nulls.
+    people = spark.range(40_000).select(
+        F.concat(F.lit("n"), F.lpad((F.xxhash64("id") % 300 * 2 + 600).cast("string"), 4, "0")).alias("last_name"),
+        F.when(F.col("id") % 50 > 0, F.xxhash64("id", F.lit(1)) % 400 * 10 + 50_000).cast("int").alias("zipcode"), "id")
+    out = writers.write_for_lookups(people, str(tmp_path / "lookups"), ("last_name", "zipcode"))
+    assert spark.read.parquet(out).exceptAll(people).isEmpty() and spark.read.parquet(out).count() == 40_000
+    con = duckdb.connect()
+    sizes = dict(con.execute(f"SELECT DISTINCT file_name, num_rows FROM parquet_file_metadata('{out}/*.parquet')").fetchall())
+
+    def rows_read(column, value):
+        probe = f"SELECT file_name, bloom_filter_excludes FROM parquet_bloom_probe('{out}/*.parquet', '{column}', ?)"
+        return sum(sizes[file] for file, excluded in con.execute(probe, [value]).fetchall() if not excluded)
+
+    for column, there, absent in (("last_name", "n0600", "n0601"), ("zipcode", 50_000, 50_005)):
+        assert 0 < rows_read(column, there) <= 10_000
+        assert rows_read(column, absent) == 0

@@ -73,6 +73,17 @@ def test_sparse_product_golden_and_cancellation(spark):
     assert mx.matmul(a, _cells(spark, [])).count() == 0
 
 
+def test_full_columns_are_multiplied_in_tiles(spark):
+    rng = np.random.default_rng(5)
+    left, right = (rng.integers(-3, 4, (150, 90)) * (rng.random((150, 90)) < 0.05) for _ in range(2))
+    right = right.T
+    left[:, 40], right[40] = 2, 3  # a full column meets a full row
+    a, b = (_cells(spark, [(int(i), int(j), float(m[i, j])) for i, j in zip(*np.nonzero(m))]) for m in (left, right))
+    expected = {(i, j): v for (i, j), v in np.ndenumerate(left @ right) if v}
+    for heavy in (1, 5000, 1 << 40):
+        assert {(r.i, r.j): r.v for r in mx.matmul(a, b, heavy, size=32).collect()} == expected
+
+
 def test_random_sparse_product_against_numpy(spark):
     rng = np.random.default_rng(7)
     A = np.where(rng.random((6, 5)) < 0.4, rng.integers(-3, 4, (6, 5)), 0).astype(float)
