@@ -22,12 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import stack
-from tessera.operators.vectors import SCORE_CHUNK, score_groups
+from tessera.operators.vectors import SCORE_CHUNK, deal_groups, group_heads, listed, score_groups
 from tessera.session import scratch_path
 
-# Users of one direction that one task scores.
-MOST_USERS = 8192
-
 
 def build_clusters(items: DataFrame, path: str, cell_items: int = 128, most_centres: int = 16384,
                    centre_sample: int = 64, most_items: int = 16384, seed: int = 42) -> str:
@@ -83,9 +80,7 @@ def clustered_top_k(spark: SparkSession, path: str, users: DataFrame, k: int, re
     u_type = u.schema["u"].dataType.simpleString()
     items = spark.read.parquet(f"{path}/items").withColumnRenamed("id", "idx")
     cells = spark.read.parquet(f"{path}/centres").collect()  # a row per cell
-    n_groups = min(4096, max(1, math.ceil(u.count() / group_users)))
-    heads = np.array([r.f for r in u.orderBy(F.xxhash64("u"), "u").limit(n_groups).collect()], dtype=np.float64)
-    heads /= np.maximum(np.linalg.norm(heads, axis=-1, keepdims=True), 1e-12)
+    heads = group_heads(u, group_users)
     shared = spark.sparkContext.broadcast((heads, np.array([c.cell for c in cells], dtype=np.int64),
                                            np.array([c.centre for c in cells]), np.array([c.n for c in cells])))
 
@@ -106,14 +101,7 @@ def clustered_top_k(spark: SparkSession, path: str, users: DataFrame, k: int, re
 
     work = scratch_path(spark, "clustered-top-k")
     u.mapInPandas(choose, f"u {u_type}, f array<double>, grp int, cells array<bigint>").write.parquet(f"{work}/users")
-
-    def grouped() -> DataFrame:
-        chosen = spark.read.parquet(f"{work}/users")
-        parts = chosen.groupBy("grp").agg(F.ceil(F.count(F.lit(1)) / MOST_USERS).alias("parts"))
-        return chosen.join(F.broadcast(parts), "grp").withColumn("part", F.pmod(F.xxhash64("u"), F.col("parts")))  # a row per group
-
-    needed = grouped().select("grp", "part", F.explode("cells").alias("cell")).distinct()
-    found = score_groups(grouped().select("grp", "part", "u", "f", F.lit(float("-inf")).alias("floor")),
+    needed = deal_groups(spark.read.parquet(f"{work}/users")).select("grp", "part", F.explode("cells").alias("cell")).distinct()
+    found = score_groups(deal_groups(spark.read.parquet(f"{work}/users")).select("grp", "part", "u", "f", F.lit(float("-inf")).alias("floor")),
                          items.join(needed, "cell").select("grp", "part", "idx", "f"), ["grp", "part"], k)
-    return (found.select("u", F.posexplode(F.arrays_zip("neg", "idx")).alias("at", "e"))
-            .select(F.col("u").alias("user_id"), (F.col("at") + 1).alias("rank"), F.col("e.idx").alias("track_id"), (-F.col("e.neg")).alias("score")))
+    return listed(found).toDF("user_id", "rank", "track_id", "score")

@@ -185,3 +185,15 @@ def test_equal_items_share_no_large_leaf(spark, tmp_path):
     assert sizes.agg(F.max("count")).first()[0] <= 50
     users = spark.createDataFrame([("u", [1.0, 1.0])], "id string, features array<float>")
     assert retrieval.approx_top_k(spark, path, users, 10).count() == 10
+
+
+def test_index_shuffles_no_vector_per_tree(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    items, users = _vectors(spark, "t", rng.random((900, 6))), _vectors(spark, "u", rng.random((40, 6)))
+    path = retrieval.build_index(spark, items, str(tmp_path / "index"), n_tables=6, leaf_size=40)
+    stored = spark.read.parquet(f"{path}/items")
+    assert stored.count() == 900 and stored.filter(F.size("leaves") != 6).count() == 0
+    leaves = stored.select(F.posexplode("leaves").alias("tree", "leaf")).groupBy("tree", "leaf").count()
+    assert leaves.agg(F.max("count")).first()[0] <= 40
+    lists = retrieval.approx_lists(spark, path, users, 10).collect()  # final lists, so none have to be merged
+    assert len(lists) == 40 and all(len(r.idx) == len(set(r.idx)) == 10 for r in lists)
