@@ -1,8 +1,8 @@
 """Benchmark passages that leaked into training texts, paraphrases included.
 
 Windows of documents and benchmark items meet in a latent space: the leading
-right singular vectors of a TF-IDF matrix of passages, found by a randomised
-decomposition whose products run as Spark jobs.  Close pairs are then checked
+right singular vectors of a TF-IDF matrix of all passages, found by a randomised
+decomposition whose product is formed in the pass that counts words.  Close pairs are then checked
 word by word, by their longest common subsequence and the item's answer.
 Windows have the item's length and start at every word; only those are left out
 that have too few of the item's rare words to pass the check by words.
@@ -65,85 +65,72 @@ class Items:
         return np.fromiter(map(self.term.get, words, repeat(0)), dtype=np.int64, count=len(words))
 
 
-def _windows(n: int, size: int) -> Iterator[tuple[int, int]]:
-    return ((at, at + size) for at in range(0, max(1, n - size // 2), size // 2))
+def _product(texts: list[np.ndarray], weights: np.ndarray, start: np.ndarray, passage_words: int) -> np.ndarray:
+    """A'(A start), where A has a row per passage of the ``texts`` (arrays of terms) with the weights of its terms."""
+    weighted, squares = weights[:, None] * start, weights**2
+    total = np.zeros(start.shape)
+    passage = np.cumsum(np.concatenate([np.arange(len(t)) % passage_words == 0 for t in texts])) - 1
+    terms = np.concatenate(texts)
+    for at in range(0, len(terms), PIECE):
+        part, rows = terms[at:at + PIECE], passage[at:at + PIECE] - passage[at]
+        counts = np.bincount(rows * len(weights) + part, minlength=(rows[-1] + 1) * len(weights)).reshape(-1, len(weights)).astype(np.float32)
+        image = counts @ weighted / np.maximum(np.bincount(rows, squares[part]), 1e-9)[:, None]
+        total += counts.T @ image.astype(np.float32)
+    return total * weights[:, None]
 
 
-def _inverse_frequencies(docs: DataFrame, term: dict[str, int]) -> tuple[np.ndarray, int]:
-    """Smoothed inverse document frequencies over all of ``docs``, of the terms of one block, and the number of ``docs``."""
+def _statistics(docs: DataFrame, term: dict[str, int], weights: np.ndarray, start: np.ndarray,
+                passage_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Smoothed inverse document frequencies of a block's terms and ``_product``, both over all of ``docs``."""
+    shared = docs.sparkSession.sparkContext.broadcast((term, weights, start))  # terms of a block x dimensions
 
     def count(batches):
-        seen, n = np.zeros(len(term) + 1, dtype=np.int64), 0
-        for batch in batches:
-            n += batch.num_rows
-            for text in batch.column(0):
-                seen[[term[w] for w in term.keys() & set(words_of(text.as_py()))]] += 1
+        term, weights, start = shared.value
+        seen, total = np.zeros(len(weights), dtype=np.int64), np.zeros(start.shape)
+        n, group, n_words = 0, [], 0
+        for text in chain((t for batch in batches for t in batch.column(0)), [STOP]):
+            if text is not STOP:
+                words = words_of(text.as_py())
+                group.append(np.fromiter(map(term.get, words, repeat(0)), dtype=np.int64, count=len(words)))
+                seen[np.unique(group[-1])] += 1
+                n, n_words = n + 1, n_words + len(words)
+            if n_words >= PIECE or (text is STOP and n_words):
+                total += _product(group, weights, start, passage_words)
+                group, n_words = [], 0
         seen[0] = n
         at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"term": pa.array(at), "n": pa.array(seen[at])})
-
-    idf = np.zeros(len(term) + 1)
-    rows = docs.mapInArrow(count, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    counts = np.zeros(len(idf))
-    for r in rows:
-        counts[r.term] = r.n
-    idf[1:] = np.log((counts[0] + 1) / (counts[1:] + 1)) + 0.1
-    return idf, int(counts[0])
-
-
-def _sample(docs: DataFrame, share: float) -> DataFrame:
-    """About ``share`` of the texts in ``docs``, chosen by their hashes; of copies only one."""
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)) < F.lit(int(share * (1 << 40)))
-    return docs.filter(F.col("text").isNotNull() & drawn).dropDuplicates()
-
-
-def _gram_product(passages: DataFrame, weights: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """A'(A basis) for the TF-IDF matrix A whose rows are ``passages`` (arrays of terms)."""
-    shared = passages.sparkSession.sparkContext.broadcast((weights, basis))  # terms of a block x dimensions
-
-    def multiply(batches):
-        weights, basis = shared.value
-        total = np.zeros_like(basis)
-        for batch in batches:
-            for terms in batch.column(0):
-                terms = terms.values.to_numpy()
-                w = weights[terms]
-                norm = np.sqrt((w**2).sum()) or 1.0
-                np.add.at(total, terms, np.outer(w, (w @ basis[terms]) / norm**2))
-        at = np.flatnonzero(np.abs(total).sum(axis=1))
         for i in range(0, len(at), 4096):
             rows = at[i:i + 4096]
-            yield pa.RecordBatch.from_pydict({"term": pa.array(rows), "v": pa.array(list(total[rows]), pa.list_(pa.float64()))})
-
-    sums = [F.sum(F.col("v")[j]).alias(str(j)) for j in range(basis.shape[1])]
-    product = np.zeros_like(basis)
-    for r in passages.mapInArrow(multiply, "term bigint, v array<double>").groupBy("term").agg(*sums).toLocalIterator():
-        product[r[0]] = r[1:]
-    return product
-
-
-def singular_vectors(passages: DataFrame, weights: np.ndarray, dimensions: int, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
-    """Leading right singular vectors and values of the passages' TF-IDF matrix.
-
-    A random start is multiplied by A'A twice; only matrices of a block's terms
-    by a few dimensions reach the driver.
-    """
-    k = min(dimensions, len(weights) - 1)
-    basis = np.random.default_rng(seed).standard_normal((len(weights), k))
-    basis, _ = np.linalg.qr(_gram_product(passages, weights, basis))
-    image = _gram_product(passages, weights, basis)
+            yield pa.RecordBatch.from_pydict({"term": pa.array(rows), "n": pa.array(seen[rows]),
+                                              "v": pa.array(list(total[rows]), pa.list_(pa.float64()))})
+
+    sums = [F.sum(F.col("v")[j]).alias(str(j)) for j in range(start.shape[1])]
+    counts, product = np.zeros(len(weights)), np.zeros(start.shape)
+    for r in docs.mapInArrow(count, "term bigint, n bigint, v array<double>").groupBy("term").agg(F.sum("n"), *sums).toLocalIterator():
+        counts[r[0]], product[r[0]] = r[1], r[2:]
+    idf = np.log((counts[0] + 1) / (counts + 1)) + 0.1
+    idf[0] = 0
+    return idf, product
+
+
+def singular_vectors(product: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Leading right singular vectors and values of a matrix A, from ``product`` = A'(A ``start``) for a random ``start``."""
+    basis, r = np.linalg.qr(start)
+    image = np.linalg.solve(r.T, product.T).T
     values, rotation = np.linalg.eigh((basis.T @ image + image.T @ basis) / 2)
-    order = np.argsort(-values)
-    return basis @ rotation[:, order], np.sqrt(np.maximum(values[order], 0))
+    least = 1e-7 * values.max() + 1e-12
+    vectors, roots, _ = np.linalg.svd(image @ rotation / np.sqrt(np.maximum(values, least)), full_matrices=False)
+    return vectors, roots
+
 
+def prepare(docs: DataFrame, items: list[tuple[int, list[str]]], dimensions: int, passage_words: int = 64, least_words: int = 8) -> Items:
+    """Term statistics and a latent space, both of all ``docs``; the items' own passages count for the space too.
 
-def prepare(docs: DataFrame, items: list[tuple[int, list[str]]], dimensions: int, sample_docs: int, least_words: int = 8) -> Items:
-    """Term statistics over all of ``docs``, and a latent space fitted on the
-    items and the passages of about ``sample_docs`` documents at most.
+    Passages are first weighted by how rare their terms are among the items, as
+    ``docs`` are read once; the product is then brought to the weights of ``docs``.
 
     Items of fewer than ``least_words`` words need neither, as only exact copies count.
     """
-    spark = docs.sparkSession
     phrases: dict[str, list[tuple[list[str], int]]] = {}
     for i, ws in items:
         if len(ws) < least_words:
@@ -152,16 +139,17 @@ def prepare(docs: DataFrame, items: list[tuple[int, list[str]]], dimensions: int
     if not items:
         return Items([], [], {}, np.zeros(1), phrases=phrases)
     term = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in items for w in ws}))}
-    idf, n_docs = _inverse_frequencies(docs, term)
-    block = Items([i for i, _ in items], [ws for _, ws in items], term, idf, phrases=phrases)
-
-    def passages(batch: pa.RecordBatch) -> dict:
-        rows = [block.terms(ws[a:b]) for ws in map(words_of, batch.column(0).to_pylist()) for a, b in _windows(len(ws), 64)]
-        return {"terms": pa.array([r[r > 0] for r in rows], pa.list_(pa.int64()))}
-
-    sampled = _sample(docs, min(1.0, sample_docs / max(1, n_docs)))
-    own = spark.createDataFrame([(" ".join(ws),) for ws in block.words], "text string")
-    vectors, values = singular_vectors(map_batches(sampled.unionByName(own), passages, "terms array<bigint>"), block.idf, dimensions)
+    block = Items([i for i, _ in items], [ws for _, ws in items], term, np.zeros(len(term) + 1), phrases=phrases)
+    own = [block.terms(ws) for ws in block.words]
+    weights = np.log((len(own) + 1) / (np.bincount(np.concatenate([np.unique(t) for t in own]), minlength=len(term) + 1) + 1)) + 0.1
+    weights[0] = 0
+    weights = weights.astype(np.float32)
+    start = np.random.default_rng(7).standard_normal((len(weights), min(dimensions, len(term)))).astype(np.float32)
+    block.idf, product = _statistics(docs, term, weights, start, passage_words)
+    product += _product(own, weights, start, passage_words)
+    scale = (block.idf[1:] / weights[1:])[:, None]
+    vectors, values = singular_vectors(product[1:] * scale, start[1:] / scale)
+    vectors = np.vstack([np.zeros((1, vectors.shape[1])), vectors])
     # Divided by the singular values, else what all texts of a language share would outweigh the rest.
     block.latent = (block.idf[:, None] * vectors / np.maximum(values, 1e-3 * values.max() + 1e-9)).astype(np.float32)
     v = np.array([block.latent[block.terms(ws)].sum(axis=0) for ws in block.words])
@@ -279,7 +267,7 @@ def blocks_of_items(benchmark: DataFrame, size: int) -> Iterator[list[tuple[int,
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", dimensions: int = 64,
-               cosine: float = 0.65, block_items: int = 2000, least_words: int = 8, sample_docs: int = 2000) -> DataFrame:
+               cosine: float = 0.65, block_items: int = 2000, least_words: int = 8) -> DataFrame:
     """Per leaked item and document: ``id_col``, ``item_id`` and ``shared``, the
     share of the item's words that the document has in order.
 
@@ -294,7 +282,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     schema = f"`{id_col}` {rows.schema[0].dataType.simpleString()}, item_id bigint, shared double"
     result = docs.sparkSession.createDataFrame([], schema)
     for block in blocks_of_items(benchmark, block_items):
-        result = result.union(map_batches(rows, _finder(prepare(texts, block, dimensions, sample_docs, least_words), rows, cosine), schema))
+        result = result.union(map_batches(rows, _finder(prepare(texts, block, dimensions, least_words=least_words), rows, cosine), schema))
     return result
 
 
@@ -311,11 +299,11 @@ def _finder(items: Items, rows: DataFrame, cosine: float):
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", dimensions: int = 64, cosine: float = 0.65,
-                  block_items: int = 2000, least_words: int = 8, sample_docs: int = 2000) -> DataFrame:
+                  block_items: int = 2000, least_words: int = 8) -> DataFrame:
     """The rows of ``docs`` whose text has no item of ``benchmark``, by the rules of ``find_leaks``."""
     texts, kept = docs.select(F.col(text_col).alias("text")), docs
     for block in blocks_of_items(benchmark, block_items):
-        shared = docs.sparkSession.sparkContext.broadcast(prepare(texts, block, dimensions, sample_docs, least_words))
+        shared = docs.sparkSession.sparkContext.broadcast(prepare(texts, block, dimensions, least_words=least_words))
         kept = keep_rows(kept, text_col, _clean(shared, cosine))
     return kept
 

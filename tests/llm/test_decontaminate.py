@@ -3,7 +3,11 @@ from __future__ import annotations
 import random
 from functools import cache
 
-from tessera.llm.decontaminate import MARGIN, common_length, find_leaks, leaks, prepare, without_leaks
+import numpy as np
+
+from tessera.llm.decontaminate import (
+    MARGIN, _statistics, common_length, find_leaks, leaks, prepare, singular_vectors, without_leaks,
+)
 
 rng = random.Random(6)
 WORDS = ["".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 7))) for _ in range(900)]
@@ -91,3 +95,29 @@ def test_rare_words_leave_out_no_leak(spark):
     want = {(n, i) for n, d in enumerate(docs) for i, item in enumerate(items) for at in range(max(1, len(d) - len(item) + 1))
             if common_length(item, d[max(0, at - MARGIN):at + len(item) + MARGIN]) >= 0.8 * len(item)}
     assert len(want) > 50 and leaks(docs, block, cosine=-2, answer=99).keys() == want
+
+
+def test_latent_space_comes_from_all_texts(spark):
+    docs = [text(rng.randint(0, 300)).split() for _ in range(60)]
+    items = [(i, text(30).split()) for i in range(12)]
+    df = spark.createDataFrame([(" ".join(d),) for d in docs], "text string")
+    term = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in items for w in ws}))}
+    weights = np.r_[0, np.linspace(0.5, 2, len(term))].astype(np.float32)
+    start = np.random.default_rng(1).standard_normal((len(weights), 5)).astype(np.float32)
+    idf, product = _statistics(df.repartition(3), term, weights, start, 64)
+    rows = np.zeros((0, len(weights)))
+    for d in docs:
+        for at in range(0, len(d), 64):
+            terms = [term.get(w, 0) for w in d[at:at + 64]]
+            rows = np.vstack([rows, np.bincount(terms, minlength=len(weights)) * weights / max(np.linalg.norm(weights[terms]), 1e-9)])
+    assert np.allclose(product, rows.T @ (rows @ start), atol=1e-3)
+    assert np.allclose(idf[1:], [np.log(61 / (sum(w in d for d in docs) + 1)) + 0.1 for w in term])
+
+
+def test_singular_vectors_of_a_low_rank_matrix():
+    numbers = np.random.default_rng(3)
+    a = numbers.standard_normal((50, 4)) @ numbers.standard_normal((4, 20))
+    start = numbers.standard_normal((20, 6))
+    vectors, values = singular_vectors(a.T @ (a @ start), start)
+    _, want, right = np.linalg.svd(a)
+    assert np.allclose(values[:4], want[:4]) and np.allclose(np.abs((vectors[:, :4] * right[:4].T).sum(axis=0)), 1)
