@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tasks import keep_rows, map_batches
+from tessera.session import scratch_path
 from tessera.sources.tables import load_table
 
 LABELS_SCHEMA = "doc_id bigint, quality int, toxic int"
@@ -26,8 +27,11 @@ PUNCTUATION = re.compile(r"[!?;:]")
 CAPITALS = re.compile(r"[^\W\d_a-zß-öø-ÿ]")
 DIGITS = re.compile(r"[0-9]")
 N_FEATURES = 8
-LEVELS = 4  # of a feature, where unlabelled texts are counted by cells
+LEVELS = 4  # of a feature, where texts are counted by cells
 UNIT = 1 << 20  # of whole numbers that stand for shares
+BINS = 1000
+LIMITS = [0.5, 0.75, 0.9, 0.97]  # shares of the good texts that the prior is estimated by
+DESIGN = [f"d{i}" for i in range(1, 1 + 2 * N_FEATURES)]
 
 
 def features(text: str) -> list[float]:
@@ -67,8 +71,9 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.design(x) @ self.weights, -30, 30)))
 
 
-def cap_of(positive: np.ndarray) -> np.ndarray:
-    return np.maximum(2 * np.quantile(positive, 0.98, axis=0), 0.2)
+def cap_of(high: np.ndarray) -> np.ndarray:
+    """From what 98% of the good texts don't exceed."""
+    return np.maximum(2 * high, 0.2)
 
 
 def extremes(x: np.ndarray, cap: np.ndarray) -> np.ndarray:
@@ -83,81 +88,103 @@ def class_prior(positive: np.ndarray, unlabelled: np.ndarray, cap: np.ndarray) -
     of ``cap`` in every feature, the prior is at most u / p.
     """
     p, u = extremes(positive, cap), extremes(unlabelled, cap)
-    return _prior(p, [np.mean(u <= at) for at in _limits(p)])
+    limits = np.quantile(p, LIMITS)
+    return _prior(*(np.array([np.mean(x <= at) for at in limits]) for x in (p, u)))
 
 
-def _limits(p: np.ndarray) -> list[float]:
-    return np.quantile(p, [0.5, 0.75, 0.9, 0.97]).tolist()
-
-
-def _prior(p: np.ndarray, shares: list[float]) -> float:
-    return float(np.clip(min(u / np.mean(p <= at) for u, at in zip(shares, _limits(p))), 0.05, 0.99))
+def _prior(p: np.ndarray, u: np.ndarray) -> float:
+    return float(np.clip((u / p).min(), 0.05, 0.99))
 
 
 @dataclass
-class Mixture:
-    """Unlabelled texts as cells of similar features: a mean row of the design and a number of texts for each."""
+class Cells:
+    """Texts as cells of similar features: a mean row of the design and a number of texts for each."""
 
     design: np.ndarray
     n: np.ndarray
+
+
+@dataclass
+class Good(Cells):
+    """Texts labelled good, and the ``cap`` that they give."""
+
+    cap: np.ndarray
+
+
+@dataclass
+class Mixture(Cells):
+    """Unlabelled texts."""
+
     prior: float  # share of good texts
 
 
-def mixture_of_all(positive: np.ndarray, docs: DataFrame, labelled: DataFrame) -> Mixture | None:
-    """All ``docs`` (an id and a text) whose ids aren't ``labelled``, or None if there are none.
+def quantiles(rows: DataFrame, shares: list[float]) -> np.ndarray:
+    """For each of ``shares`` that quantile of every place of the arrays ``x``, over all ``rows``.
+
+    Values are counted by bins 0.1% wide, so the driver gets some thousand counts per place.
+    """
+    place = F.ceil(BINS * F.log1p(BINS * F.col("value"))).alias("bin")
+    counts = np.array(sorted(rows.select(F.posexplode("x").alias("i", "value")).groupBy("i", place).agg(F.count(F.lit(1))).collect()))
+    found = []
+    for i in range(int(counts[:, 0].max()) + 1):
+        _, at, n = counts[counts[:, 0] == i].T
+        found.append(at[np.searchsorted(np.cumsum(n), np.array(shares) * n.sum())])
+    return np.expm1(np.array(found).T / BINS) / BINS
+
+
+def _placed(rows: DataFrame, cap: np.ndarray) -> DataFrame:
+    """The cell of each row of features ``x``, its extreme (as ``x``, an array of one) and its row of the design.
 
-    Each feature has ``LEVELS`` levels, so the driver gets 65,536 cells at most.
+    Each feature has ``LEVELS`` levels, so there are 65,536 cells at most.
     """
-    cap = cap_of(positive)
-    p = extremes(positive, cap)
-    id_col = docs.columns[0]
     model = Model(cap, np.zeros(0))
-    names = [f"d{i}" for i in range(1, 1 + 2 * N_FEATURES)]
 
-    def measure(batch: pa.RecordBatch) -> dict:
-        x = np.array([features(t.as_py() or "") for t in batch.column(1)]).reshape(-1, N_FEATURES)
+    def place(batch: pa.RecordBatch) -> dict:
+        x = batch.column(0).flatten().to_numpy().reshape(-1, N_FEATURES)
         design = model.design(x)[:, 1:]
         cell = np.minimum(LEVELS * design[:, :N_FEATURES], LEVELS - 1).astype(np.int64) @ LEVELS ** np.arange(N_FEATURES)
         # Whole numbers add up to the same sums in any order.
-        return {id_col: batch.column(0), "cell": pa.array(cell), "u": pa.array(extremes(x, cap)),
-                **{name: pa.array(column) for name, column in zip(names, np.rint(design.T * UNIT).astype(np.int64))}}
-
-    # Texts are measured before the join, so that only numbers are shuffled.
-    free = map_batches(docs, measure, f"`{id_col}` {docs.schema[0].dataType.simpleString()}, cell bigint, u double, "
-                                      + ", ".join(f"{name} bigint" for name in names)).join(labelled, id_col, "left_anti")
-    limits = [F.count_if(F.col("u") <= at) for at in _limits(p)]
-    cells = np.array(sorted(free.groupBy("cell").agg(F.count(F.lit(1)), *limits, *map(F.sum, names)).collect()), dtype=float)
+        return {"cell": pa.array(cell), "x": pa.array(list(extremes(x, cap)[:, None]), pa.list_(pa.float64())),
+                **{name: pa.array(column) for name, column in zip(DESIGN, np.rint(design.T * UNIT).astype(np.int64))}}
+
+    return map_batches(rows.select("x"), place, "cell bigint, x array<double>, " + ", ".join(f"{name} bigint" for name in DESIGN))
+
+
+def _gather(placed: DataFrame, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Design and sizes of all cells, and the shares of rows whose extremes reach no further than ``limits``."""
+    below = [F.count_if(F.col("x")[0] <= float(at)) for at in limits]
+    cells = np.array(sorted(placed.groupBy("cell").agg(F.count(F.lit(1)), *below, *map(F.sum, DESIGN)).collect()), dtype=float)
     if not len(cells):
         return None
     n, below, sums = cells[:, 1], cells[:, 2:2 + len(limits)], cells[:, 2 + len(limits):]
-    design = np.hstack([np.ones((len(n), 1)), sums / UNIT / n[:, None]])
-    return Mixture(design, n, _prior(p, (below.sum(axis=0) / n.sum()).tolist()))
+    return np.hstack([np.ones((len(n), 1)), sums / UNIT / n[:, None]]), n, below.sum(axis=0) / n.sum()
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None) -> Model:
     """Learn from features of good and of unlabelled texts."""
-    cap = cap_of(positive)
-    design = Model(cap, np.zeros(0)).design(unlabelled)
+    cap = cap_of(np.quantile(positive, 0.98, axis=0))
+    good, mixed = (Model(cap, np.zeros(0)).design(x) for x in (positive, unlabelled))
     prior = class_prior(positive, unlabelled, cap) if prior is None else prior
-    return fit_mixture(positive, Mixture(design, np.ones(len(design)), prior))
+    return fit_mixture(Good(good, np.ones(len(good)), cap), Mixture(mixed, np.ones(len(mixed)), prior))
 
 
-def fit_mixture(positive: np.ndarray, mixture: Mixture, steps: int = 1500, rate: float = 0.1, decay: float = 1e-4) -> Model:
+def fit_mixture(positive: Good, mixture: Mixture, steps: int = 1500, rate: float = 0.1, decay: float = 1e-4) -> Model:
     """Minimise the non-negative risk by gradient steps on all rows at once.
 
     With the logistic loss l, the risk is prior * E+[l(1)] + max(0, Eu[l(0)] - prior * E+[l(0)]).
     While the second part is negative, steps go up along it instead of down.
     """
-    cap, prior = cap_of(positive), mixture.prior
-    model = Model(cap, np.zeros(1 + 2 * len(cap)))
-    p, u, share = model.design(positive), mixture.design, mixture.n / mixture.n.sum()
+    prior = mixture.prior
+    model = Model(positive.cap, np.zeros(1 + 2 * len(positive.cap)))
+    p, u = positive.design, mixture.design
+    known, share = positive.n / positive.n.sum(), mixture.n / mixture.n.sum()
     first, second = np.zeros_like(model.weights), np.zeros_like(model.weights)
     for step in range(1, steps + 1):
         fp, fu = p @ model.weights, u @ model.weights
         sp, su = 1 / (1 + np.exp(-fp)), 1 / (1 + np.exp(-fu))
-        negative = share @ np.logaddexp(0, fu) - prior * np.logaddexp(0, fp).mean()
-        slope = u.T @ (share * su) - prior * (p.T @ sp) / len(p)
-        grad = -slope if negative < 0 else prior * (p.T @ (sp - 1)) / len(p) + slope
+        negative = share @ np.logaddexp(0, fu) - prior * (known @ np.logaddexp(0, fp))
+        slope = u.T @ (share * su) - prior * (p.T @ (known * sp))
+        grad = -slope if negative < 0 else prior * (p.T @ (known * (sp - 1))) + slope
         grad = grad + decay * model.weights
         first, second = 0.9 * first + 0.1 * grad, 0.999 * second + 0.001 * grad**2
         model.weights -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
@@ -169,30 +196,33 @@ def held_out(id_col: str = "doc_id"):
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1
 
 
-def sample(df: DataFrame, rows: int, id_col: str = "doc_id") -> DataFrame:
-    """At most ``rows`` rows, the same ones each time: those whose ids have the least hashes."""
-    return df.orderBy(F.xxhash64(id_col), id_col).limit(rows)
-
-
-def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 4000) -> Model:
-    """Fit on at most ``most`` texts labelled good and all unlabelled ones, outside the held-out third.
+def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Model:
+    """Fit on all texts labelled good and all unlabelled ones, outside the held-out third.
 
-    Ids are sampled before their texts are read.  Without any good text, or any
-    unlabelled one, nothing can be learned: every text then scores 0.5.
+    Texts are read once; their features are kept in the shared folder, so that only numbers are joined
+    to the labels.  Without any good text, or any unlabelled one, nothing can be learned: every text then scores 0.5.
     """
-    usable = labels.select(F.col(id_col).alias("_id"), "quality").filter(~held_out("_id"))
-    good = sample(usable.filter("quality = 1").select("_id"), most, "_id")
+    spark = docs.sparkSession
+    path = scratch_path(spark, "quality")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).filter(~held_out("_id"))
 
     def measure(batch: pa.RecordBatch) -> dict:
-        return {"x": pa.array([features(t.as_py() or "") for t in batch.column(0)], pa.list_(pa.float64()))}
-
-    rows = map_batches(texts.join(F.broadcast(good), "_id").select("_text"), measure, "x array<double>").collect()
-    positive = np.array(sorted(r.x for r in rows))  # rows come in any order; sums shall not
-    mixture = mixture_of_all(positive, texts, usable.filter("quality is not null").select("_id")) if len(rows) else None
-    if mixture is None:
-        return Model(np.ones(N_FEATURES), np.zeros(1 + 2 * N_FEATURES))
-    return fit_mixture(positive, mixture)
+        return {"_id": batch.column(0), "x": pa.array([features(t.as_py() or "") for t in batch.column(1)], pa.list_(pa.float64()))}
+
+    map_batches(texts, measure, f"_id {texts.schema[0].dataType.simpleString()}, x array<double>").write.parquet(f"{path}/all")
+    measured = spark.read.parquet(f"{path}/all")
+    usable = labels.select(F.col(id_col).alias("_id"), "quality").filter(~held_out("_id"))
+    measured.join(usable.filter("quality = 1").select("_id"), "_id").select("x").write.parquet(f"{path}/good")
+    good = spark.read.parquet(f"{path}/good")
+    if not good.isEmpty():
+        cap = cap_of(quantiles(good, [0.98])[0])
+        placed = _placed(good, cap)
+        limits = quantiles(placed, LIMITS)[:, 0]
+        design, n, p = _gather(placed, limits)
+        free = _gather(_placed(measured.join(usable.filter("quality is not null").select("_id"), "_id", "left_anti"), cap), limits)
+        if free:
+            return fit_mixture(Good(design, n, cap), Mixture(*free[:2], _prior(p, free[2])))
+    return Model(np.ones(N_FEATURES), np.zeros(1 + 2 * N_FEATURES))
 
 
 def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -41,19 +41,29 @@ def test_prior_is_estimated():
 
 
 def test_all_unlabelled_texts_take_part(spark, monkeypatch):
+    """And all of those labelled good, however many there are."""
     data = rows(900)
     docs = spark.createDataFrame([(i, t) for i, t, _ in data], "doc_id bigint, text string")
     labels = spark.createDataFrame([(i, q) for i, _, q in data if i % 3 == 0], "doc_id bigint, quality int")
     used = []
     monkeypatch.setattr(quality, "fit_mixture", lambda positive, mixture: used.append((positive, mixture)))
-    train(docs, labels, most=60)
+    train(docs, labels)
     kept = {r.doc_id for r in docs.filter(~held_out()).collect()}
     free = np.array([features(t) for i, t, _ in data if i % 3 and i in kept])
+    good = np.array([features(t) for i, t, q in data if i % 3 == 0 and q and i in kept])
     (positive, mixture), = used
-    cap = quality.cap_of(positive)
-    assert len(positive) == 60 and mixture.n.sum() == len(free) and mixture.prior == class_prior(positive, free, cap)
-    design = quality.Model(cap, np.zeros(0)).design(free)
-    np.testing.assert_allclose(mixture.n @ mixture.design, design.sum(axis=0), atol=1e-3)
+    assert positive.n.sum() == len(good) > 60 and mixture.n.sum() == len(free)
+    np.testing.assert_allclose(positive.cap, quality.cap_of(np.quantile(good, 0.98, axis=0, method="inverted_cdf")), rtol=2e-3)
+    assert abs(mixture.prior - class_prior(good, free, positive.cap)) < 0.01
+    for cells, x in ((positive, good), (mixture, free)):
+        design = quality.Model(positive.cap, np.zeros(0)).design(x)
+        np.testing.assert_allclose(cells.n @ cells.design, design.sum(axis=0), atol=1e-3)
+
+
+def test_quantiles_of_all_rows(spark):
+    x = np.random.default_rng(4).exponential(size=(5000, 3)) * [0.01, 1, 5000]
+    got = quality.quantiles(spark.createDataFrame([(row.tolist(),) for row in x], "x array<double>"), [0.5, 0.98])
+    np.testing.assert_allclose(got, np.quantile(x, [0.5, 0.98], axis=0, method="inverted_cdf"), rtol=2e-3, atol=2e-6)
 
 
 def test_odd_rows(spark):
