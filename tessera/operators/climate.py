@@ -135,16 +135,19 @@ def temperature_anomalies(valid: DataFrame, first_year: int = 1961, last_year: i
                  F.sum("n").alias("n_obs"), F.count_distinct("station_id").alias("n_stations")))
 
 
-def daily_weather(valid: DataFrame, elements: Sequence[str] = WEATHER_ELEMENTS) -> DataFrame:
+def daily_weather(valid: DataFrame, elements: Sequence[str] = WEATHER_ELEMENTS, n_parts: int | None = None) -> DataFrame:
     """One row per station and date with a column per element, in the source's units.
 
     Where revised lines give a day several values, the column holds the mean of
     the different ones.  Both steps use the same partitioning, so rows are shuffled once.
+    Days compress so well that partitions planned by their stored size can hold too many
+    for one task's memory; ``n_parts`` sets their number instead.
     """
+    day = ["station_id", "date"]
     values = (valid.filter(F.col("element").isin(list(elements)))
               .select("station_id", calendar_date().alias("date"), "element", "value").filter(F.col("date").isNotNull())
-              .repartition("station_id", "date").distinct())
-    return values.groupBy("station_id", "date").agg(
+              .repartition(*([n_parts] if n_parts else []), *day).distinct())
+    return values.groupBy(*day).agg(
         *[F.avg(F.when(F.col("element") == e, F.col("value"))).alias(e.lower()) for e in elements])
 
 

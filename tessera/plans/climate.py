@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import climate as cl
 from tessera.session import scratch_path
 from tessera.sources.tables import load_table
 
+LINES_PER_PART = 32768  # monthly lines whose days one task brings together
+
 
 def daily(spark: SparkSession, root: str) -> DataFrame:
     return cl.parse_daily_lines(load_table(spark, root, "daily_lines").select("line"))
@@ -72,10 +76,16 @@ def station_element_gaps(spark: SparkSession, root: str) -> DataFrame:
     return cl.station_element_gaps(daily(spark, root))
 
 
+def weather_parts(spark: SparkSession, root: str) -> int:
+    """Partitions for the days of all lines, so that a task's share doesn't grow with the table."""
+    n_lines = load_table(spark, root, "daily_lines").count()
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_lines / LINES_PER_PART))
+
+
 def daily_weather_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one row per station and day as Parquet, so that later jobs need not parse lines."""
     out = out or scratch_path(spark, "daily-weather")
-    cl.daily_weather(valid(spark, root)).write.mode("error").parquet(out)
+    cl.daily_weather(valid(spark, root), n_parts=weather_parts(spark, root)).write.mode("error").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import climate as cl
 from tessera.plans import climate as plans
@@ -117,3 +118,12 @@ def test_annual_means_match_sql_and_write_one_csv_per_element(spark, odd, tmp_pa
 def test_warm_spells_match_sql(spark, root, request):
     path = request.getfixturevalue(root)
     assert_matches_sql(plans.warm_spells(spark, path), path, plans.WARM_SPELLS_SQL)
+
+
+def test_a_tasks_share_of_days_does_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans, "LINES_PER_PART", 2, raising=False)
+    rows = [("f", f"USW{n:08}202301TMAX" + slot(n)) for n in range(40)]
+    spark.createDataFrame(rows, "file_name string, line string").write.parquet(f"{tmp_path}/daily_lines.parquet")
+    written = plans.daily_weather_table(spark, str(tmp_path), f"{tmp_path}/weather")
+    assert written.count() == 40
+    assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 10
