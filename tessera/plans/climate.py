@@ -91,7 +91,7 @@ def daily_weather_table(spark: SparkSession, root: str, out: str | None = None)
 
 def warm_spells(spark: SparkSession, root: str) -> DataFrame:
     """Each station's runs of unusually warm days, to see whether they become longer and more frequent."""
-    return cl.warm_spells(cl.daily_weather(valid(spark, root), ["TMAX"]))
+    return cl.warm_spells(cl.daily_weather(valid(spark, root), ["TMAX"], weather_parts(spark, root)))
 
 
 PARSE_DAILY_LINES_SQL = r"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -127,3 +129,11 @@ def test_a_tasks_share_of_days_does_not_grow_with_the_table(spark, tmp_path, mon
     written = plans.daily_weather_table(spark, str(tmp_path), f"{tmp_path}/weather")
     assert written.count() == 40
     assert written.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] < 10
+
+
+def test_warm_spells_take_days_in_parts_by_the_number_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(plans, "LINES_PER_PART", 2, raising=False)
+    rows = [("f", f"USW{n:08}202301TMAX" + slot(n)) for n in range(40)]
+    spark.createDataFrame(rows, "file_name string, line string").write.parquet(f"{tmp_path}/daily_lines.parquet")
+    plan = plans.warm_spells(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(station_id#\d+, date#\d+, 20\)", plan)
