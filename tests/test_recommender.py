@@ -197,3 +197,21 @@ def test_index_shuffles_no_vector_per_tree(spark, tmp_path):
     assert leaves.agg(F.max("count")).first()[0] <= 40
     lists = retrieval.approx_lists(spark, path, users, 10).collect()  # final lists, so none have to be merged
     assert len(lists) == 40 and all(len(r.idx) == len(set(r.idx)) == 10 for r in lists)
+
+
+def test_most_lists_are_final_without_a_merge(spark):
+    from tessera.operators.vectors import exact_top_k
+    rng = np.random.default_rng(4)
+    # A few long vectors beside many short ones; the last user has no taste, so any item may be its best.
+    U, I = rng.random((40, 4)), rng.random((400, 4)) * np.where(np.arange(400) % 10 == 0, 1.0, 0.01)[:, None]
+    U[-1] = 0
+    u = spark.createDataFrame([(i, row.tolist(), [0, 10, 399]) for i, row in enumerate(U)], "u int, f array<double>, wanted array<int>")
+    i = spark.createDataFrame([(j, row.tolist()) for j, row in enumerate(I)], "idx int, f array<double>")
+    best = np.argsort(-(U @ I.T), axis=1, kind="stable")[:, :5]
+    for n, shuffled in ((39, False), (40, True)):
+        some = u.filter(F.col("u") < n)
+        got = exact_top_k(some.drop("wanted"), i, 5, item_block=20)
+        assert ("Window" in got._jdf.queryExecution().toString()) == shuffled
+        assert {(r.u, r["rank"]): r.idx for r in got.collect()} == {(a, b + 1): best[a, b] for a in range(n) for b in range(5)}
+    found = exact_top_k(u.filter("u < 39"), i, 5, item_block=20).collect()
+    assert {(r.u, r["rank"], r.idx) for r in found} == {(a, b + 1, best[a, b]) for a in range(39) for b in range(5) if best[a, b] in (0, 10, 399)}
