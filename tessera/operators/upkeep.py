@@ -52,10 +52,13 @@ def songs(tracks: DataFrame) -> DataFrame:
 
 
 def merge_plays(plays: DataFrame, songs: DataFrame) -> DataFrame:
-    """Plays per user, song and split; tracks that ``songs`` lacks stay as they are."""
-    totals = plays.groupBy("user_id", "track_id", "split").agg(F.sum("count").alias("count"))
+    """Plays per user, song and split; tracks that ``songs`` lacks stay as they are.
+
+    Only tracks that get another id are joined, which are few, and plays are summed once, after that.
+    """
+    renamed = songs.filter(F.col("song_id") != F.col("track_id"))
     song = F.coalesce("song_id", "track_id").alias("song_id")
-    return totals.join(songs, "track_id", "left").groupBy("user_id", song, "split").agg(F.sum("count").alias("count"))
+    return plays.join(renamed, "track_id", "left").groupBy("user_id", song, "split").agg(F.sum("count").alias("count"))
 
 
 def split_plays(plays: DataFrame, validation: float = 0.1, test: float = 0.1, held_out: float = 0.5, seed: int = 42) -> DataFrame:

@@ -34,6 +34,15 @@ def test_merged_plays_match_sql(spark, root, request):
     assert_matches_sql(plans.merge_duplicate_tracks(spark, path), path, plans.MERGE_DUPLICATE_TRACKS_SQL)
 
 
+def test_plays_are_summed_once(spark):
+    plays = spark.createDataFrame([("u", "b", "train", 2), ("u", "a", "train", 3), ("u", "c", "train", 1), ("u", "c", "train", 1)],
+                                  "user_id string, track_id string, split string, count bigint")
+    songs = spark.createDataFrame([("a", "a"), ("b", "a")], "track_id string, song_id string")
+    merged = up.merge_plays(plays, songs)
+    assert sorted(map(tuple, merged.collect())) == [("u", "a", "train", 5), ("u", "c", "train", 2)]
+    assert merged._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
+
+
 def test_songs_ignore_case_and_outer_space(spark):
     tracks = spark.createDataFrame([("t3", "a", " Intro"), ("t2", "a", "INTRO　"), ("t1", "b", "Intro"), ("t4", "a", " "),
                                     ("t5", "a", ""), ("t6", None, "Intro"), ("t7", "a", None)], "track_id string, artist_id string, title string")
